@@ -27,10 +27,12 @@ That rule is a recurrence, so it is computed in three steps:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,10 @@ OPENINGS_SCHEMA = T.StructType([
 
 _NO_EXPIRY = np.iinfo(np.int64).min
 
+# The per-partition scan runs in Python workers; shipping this module's code
+# with the task means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def found_nodes(requests: DataFrame, store: DataFrame) -> DataFrame:
     """(uuid, ts_ms, rid, n) for requests of ids the store holds: one row per

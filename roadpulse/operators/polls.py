@@ -160,7 +160,7 @@ def poll_quality(polls: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     arr = F.try_variant_get(parse_json(body), "$.alerts", "array<variant>")
-    valid = is_json_document(body)
+    valid = F.coalesce(is_json_document(body), F.lit(False))
     elems = F.when(valid, arr)
     bad = F.filter(elems, lambda e: F.coalesce(json_string(e, "$.uuid"), F.lit("")) == "")
     per_row = polls.select(

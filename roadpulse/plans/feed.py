@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators import polls as P
+from roadpulse.plans import duckdb_sql as D
 from roadpulse.sources.store import append_to_store, read_store
 from roadpulse.sources.tables import read_table
 from roadpulse.sources.workspace import ensure_checkpoint_dir, work_dir
@@ -121,3 +122,46 @@ def poll_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dropped_alert_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id seen more than once: how many differing versions the first-version rule drops."""
     return P.dropped_alert_versions(_polls(spark, tables_dir))
+
+
+# What the jobs above return, stated in DuckDB SQL over feed_polls and alert_store.
+INGEST_POLLS_SQL = D.ingest_counts_sql(None)
+
+INGEST_POLLS_CAPPED_SQL = D.ingest_counts_sql(schemas.INGEST_CAP)
+
+FIRST_SEEN_UUIDS_SQL = f"SELECT uuid FROM ({D.FIRST_SEEN}) f"
+
+INGEST_RUN_SUMMARY_SQL = f"""WITH c AS ({D.ingest_counts_sql(None)}),
+p AS (SELECT poll_id, max(CASE WHEN status_code = 200 THEN 1 ELSE 0 END) AS ok FROM feed_polls GROUP BY poll_id)
+SELECT CAST((SELECT count(*) FROM p) AS BIGINT) AS polls,
+  CAST((SELECT sum(ok) FROM p) AS BIGINT) AS polls_ok,
+  CAST((SELECT count(*) - sum(ok) FROM p) AS BIGINT) AS polls_failed,
+  CAST((SELECT count(*) FROM ({D.POLL_ELEMENTS}) e) AS BIGINT) AS elements,
+  CAST((SELECT COALESCE(sum(candidates), 0) FROM c) AS BIGINT) AS candidates,
+  CAST((SELECT COALESCE(sum(inserted), 0) FROM c) AS BIGINT) AS inserted,
+  CAST((SELECT COALESCE(sum(rejected), 0) FROM c) AS BIGINT) AS rejected,
+  CAST((SELECT count(*) FROM alert_store) + (SELECT COALESCE(sum(inserted), 0) FROM c) AS BIGINT) AS store_rows"""
+
+POLL_QUALITY_SQL = """WITH d AS (
+  SELECT status_code, poll_id, count(*) AS copies, any_value(body) AS body FROM feed_polls GROUP BY status_code, poll_id
+), v AS (
+  SELECT status_code, copies, body, CASE WHEN json_valid(body) THEN body END AS doc FROM d
+), a AS (
+  SELECT status_code, copies, body, doc,
+    CASE WHEN doc IS NOT NULL THEN (CASE WHEN json_type(doc, '$.alerts') = 'ARRAY' THEN doc END) END AS with_array
+  FROM v
+), f AS (
+  SELECT status_code, copies,
+    CASE WHEN body IS NULL THEN 1 ELSE 0 END AS no_body,
+    CASE WHEN body IS NOT NULL AND doc IS NULL THEN 1 ELSE 0 END AS unreadable,
+    CASE WHEN doc IS NOT NULL AND with_array IS NULL THEN 1 ELSE 0 END AS no_alerts,
+    CASE WHEN with_array IS NOT NULL THEN json_array_length(with_array, '$.alerts') ELSE 0 END AS elements,
+    CASE WHEN with_array IS NOT NULL THEN
+      len(list_filter(CAST(json_extract(with_array, '$.alerts[*]') AS JSON[]),
+        lambda e: COALESCE(json_type(e, '$.uuid'), 'NULL') <> 'VARCHAR' OR json_extract_string(e, '$.uuid') = '')) ELSE 0 END AS bad_uuid
+  FROM a
+)
+SELECT status_code, CAST(count(*) AS BIGINT) AS polls, CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+  CAST(sum(no_body) AS BIGINT) AS no_body, CAST(sum(unreadable) AS BIGINT) AS unreadable,
+  CAST(sum(no_alerts) AS BIGINT) AS no_alerts, CAST(sum(elements) AS BIGINT) AS elements, CAST(sum(bad_uuid) AS BIGINT) AS bad_uuid
+FROM f GROUP BY status_code"""

@@ -1,15 +1,9 @@
-"""Session setup: the settings the jobs are tuned for, and shipping this
-package to Python workers."""
+"""Session setup: the settings the jobs are tuned for."""
 
 from __future__ import annotations
 
-import os
-import zipfile
-
 from pyspark.sql import SparkSession
 
-from roadpulse.sources.workspace import work_dir
-
 # Settings every job relies on. Adaptive execution re-plans joins and
 # aggregates at run time, coalesces small shuffle partitions and splits
 # skewed ones; times are UTC so day and hour buckets never depend on the
@@ -23,9 +17,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-_SHIPPED_KEY = "roadpulse.shipped"
-
-
 def build_session(app_name: str = "roadpulse", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with :data:`DEFAULT_CONF` plus ``conf``; ``master`` only for local runs."""
     builder = SparkSession.builder.appName(app_name)
@@ -35,25 +26,3 @@ def build_session(app_name: str = "roadpulse", master: str | None = None, conf:
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``roadpulse`` importable on Python workers of a running session.
-
-    Zips the package into the session's working folder and adds it with
-    ``addPyFile`` (once per session). Clusters that install the package on
-    every node do not need this.
-    """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    dest = work_dir(spark, "code")
-    os.makedirs(dest, exist_ok=True)
-    archive = os.path.join(dest, "roadpulse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "true")
