@@ -65,9 +65,15 @@ def distinct_incidents(clean: DataFrame) -> DataFrame:
     return clean.distinct()
 
 
+def clean_rows(raw: DataFrame) -> DataFrame:
+    """Type, validate and normalise, keeping repeats (the streaming jobs
+    de-duplicate with checkpointed state instead)."""
+    return raw.transform(type_raw).transform(filter_required).transform(normalize)
+
+
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """The cleaning job: type, validate, normalise, de-duplicate."""
-    return raw.transform(type_raw).transform(filter_required).transform(normalize).transform(distinct_incidents)
+    return clean_rows(raw).transform(distinct_incidents)
 
 
 def raw_alert_rejects(raw: DataFrame) -> DataFrame:
