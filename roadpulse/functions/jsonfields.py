@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # A JSON number or literal, for documents that are a bare scalar.
 _JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-_JSON_WS = r"^[ \t\r\n]+|[ \t\r\n]+\z"
+_JSON_WS = " \t\r\n"
 
 
 def parse_json(text: Column) -> Column:
@@ -22,14 +22,19 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_json_document(text: Column) -> Column:
+def _strip_ws(text: Column) -> Column:
+    return F.btrim(text, F.lit(_JSON_WS))
+
+
+def is_json_document(text: Column, parsed: Column | None = None) -> Column:
     """True when the whole text is one valid JSON value (whitespace around allowed).
 
     The Variant parser stops after the first value, so ``'{} junk'`` would
     parse; the last character is checked against the first to reject trailing
-    text. Null text gives null.
+    text. ``parsed`` may pass an already parsed Variant of ``text``. Null text
+    gives null.
     """
-    t = F.regexp_replace(text, _JSON_WS, "")
+    t = _strip_ws(text)
     first = F.substring(t, 1, 1)
     last = F.substring(t, -1, 1)
     closes = (
@@ -38,12 +43,13 @@ def is_json_document(text: Column) -> Column:
         .when(first == '"', (last == '"') & (F.length(t) >= 2))
         .otherwise(t.rlike(_JSON_SCALAR))
     )
-    return F.when(text.isNotNull(), parse_json(text).isNotNull() & closes)
+    v = parse_json(text) if parsed is None else parsed
+    return F.when(text.isNotNull(), v.isNotNull() & closes)
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object."""
-    starts = F.regexp_replace(text, _JSON_WS, "").startswith("{")
+    starts = _strip_ws(text).startswith("{")
     return is_json_document(text) & starts
 
 

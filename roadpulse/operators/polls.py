@@ -32,10 +32,18 @@ def filter_ok_polls(polls: DataFrame) -> DataFrame:
     return polls.where(F.col("status_code") == 200)
 
 
-def alerts_array(body: Column) -> Column:
+def alerts_array(body: Column, parsed: Column | None = None) -> Column:
     """The ``alerts`` array of a body as ``array<variant>``; null when the body
-    is not one valid JSON value, not an object, or has no array under ``alerts``."""
-    return F.when(is_json_document(body), F.try_variant_get(parse_json(body), "$.alerts", "array<variant>"))
+    is not one valid JSON value, not an object, or has no array under ``alerts``.
+    ``parsed`` may pass the body already parsed into a Variant."""
+    v = parse_json(body) if parsed is None else parsed
+    return F.when(is_json_document(body, v), F.try_variant_get(v, "$.alerts", "array<variant>"))
+
+
+def with_parsed_body(polls: DataFrame) -> DataFrame:
+    """Add ``_v``, the body parsed once into a Variant. Later expressions read
+    the column, so each body is parsed a single time."""
+    return polls.withColumn("_v", parse_json(F.col("body")))
 
 
 def explode_alerts(polls: DataFrame, keep_copies: bool = False) -> DataFrame:
@@ -47,8 +55,8 @@ def explode_alerts(polls: DataFrame, keep_copies: bool = False) -> DataFrame:
     (callers that de-duplicate by id later can skip that shuffle).
     """
     elems = (
-        filter_ok_polls(polls)
-        .select("poll_id", F.posexplode(alerts_array(F.col("body"))).alias("pos", "elem"))
+        with_parsed_body(filter_ok_polls(polls))
+        .select("poll_id", F.posexplode(alerts_array(F.col("body"), F.col("_v"))).alias("pos", "elem"))
         .select(
             "poll_id",
             F.col("pos").cast("int").alias("pos"),
@@ -159,11 +167,11 @@ def poll_quality(polls: DataFrame) -> DataFrame:
     shuffle, so bodies never leave the scan.
     """
     body = F.col("body")
-    arr = F.try_variant_get(parse_json(body), "$.alerts", "array<variant>")
-    valid = F.coalesce(is_json_document(body), F.lit(False))
+    arr = F.try_variant_get(F.col("_v"), "$.alerts", "array<variant>")
+    valid = F.coalesce(is_json_document(body, F.col("_v")), F.lit(False))
     elems = F.when(valid, arr)
     bad = F.filter(elems, lambda e: F.coalesce(json_string(e, "$.uuid"), F.lit("")) == "")
-    per_row = polls.select(
+    per_row = with_parsed_body(polls).select(
         "status_code",
         "poll_id",
         body.isNull().cast("int").alias("no_body"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators import polls as P
+from roadpulse.operators.partitioning import spread_narrow_scan
 from roadpulse.plans import duckdb_sql as D
 from roadpulse.sources.store import append_to_store, read_store
 from roadpulse.sources.tables import read_table
@@ -15,7 +16,8 @@ from roadpulse.sources.workspace import ensure_checkpoint_dir, work_dir
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_polls").select(*schemas.POLLS_SCHEMA.fieldNames())
+    polls = read_table(spark, tables_dir, "feed_polls").select(*schemas.POLLS_SCHEMA.fieldNames())
+    return spread_narrow_scan(polls)
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
