@@ -242,7 +242,10 @@ def hit_miss_by_uuid(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
 
 
 def hit_miss_by_hour(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
-    """(hour_start, requests, hits, misses) per UTC hour of request time."""
+    """(hour_start, requests, hits, misses) per UTC hour of request time.
+
+    ``hour_start`` is a zone-less timestamp holding the UTC wall time, so it
+    reads the same whatever the session's time zone."""
     nodes = found_nodes(requests, store)
     opens = window_openings(nodes, [ttl_seconds])
     hour_ms = 3600 * 1000
@@ -259,7 +262,8 @@ def hit_miss_by_hour(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
     agg = parts.groupBy("h").agg(F.sum("req").alias("req"), F.sum("found").alias("found"), F.sum("opens").alias("opens"))
     hits = F.col("found") - F.col("opens")
     return agg.select(
-        F.timestamp_millis(F.col("h") * F.lit(hour_ms)).alias("hour_start"),
+        F.timestamp_add("MILLISECOND", F.col("h") * F.lit(hour_ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        .alias("hour_start"),
         F.col("req").cast("long").alias("requests"),
         hits.cast("long").alias("hits"),
         (F.col("req") - hits).cast("long").alias("misses"),
