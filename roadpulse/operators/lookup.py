@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from roadpulse import schemas
 from roadpulse.functions.jsonfields import is_json_object
+from roadpulse.operators.ttl_split import split_window_openings
 
 OPENINGS_SCHEMA = T.StructType([
     T.StructField("ttl_ms", T.LongType(), False),
@@ -50,6 +51,10 @@ OPENINGS_SCHEMA = T.StructType([
 
 _NO_EXPIRY = np.iinfo(np.int64).min
 
+# Ids with at least this many requests have their timeline split across
+# tasks instead of being scanned by one.
+HOT_ID_REQUESTS = 2_000_000
+
 # The per-partition scan runs in Python workers; shipping this module's code
 # with the task means workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -138,23 +143,47 @@ def _scan_windows(ttls_ms: Sequence[int]):
     return scan
 
 
+def _scan_openings(nodes: DataFrame, ttls_seconds: Sequence[int], partitions: int | None = None) -> DataFrame:
+    ttls_ms = [int(s) * 1000 for s in ttls_seconds]
+    cols = ["uuid", "ts_ms", "rid", "n"] + (["init_expiry"] if "init_expiry" in nodes.columns else [])
+    parts = [partitions] if partitions else []
+    ordered = nodes.select(*cols).repartition(*parts, "uuid").sortWithinPartitions("uuid", "ts_ms")
+    return ordered.mapInPandas(_scan_windows(ttls_ms), OPENINGS_SCHEMA)
+
+
+def hot_ids(requests: DataFrame, min_requests: int = HOT_ID_REQUESTS) -> DataFrame:
+    """(uuid) of ids with at least ``min_requests`` requests.
+
+    The count reads only the id column and runs map-side first, so the hot
+    id itself costs one row per input partition."""
+    counts = requests.groupBy("uuid").agg(F.count(F.lit(1)).alias("_requests"))
+    return counts.where(F.col("_requests") >= min_requests).select("uuid")
+
+
 def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CACHE_TTL_SECONDS,),
-                    partitions: int | None = None) -> DataFrame:
+                    hot: DataFrame | None = None) -> DataFrame:
     """(ttl_ms, uuid, opened_ms, request_id, hits): one row per cache window.
 
     ``nodes`` is :func:`found_nodes` output, optionally with ``init_expiry``
     (an expiry carried in from earlier data, used by the streaming job).
+    Ids listed in ``hot`` (see :func:`hot_ids`) are split along their
+    timeline (:mod:`roadpulse.operators.ttl_split`); the rest go through one
+    sorted scan per partition.
     """
-    ttls_ms = [int(s) * 1000 for s in ttls_seconds]
-    cols = ["uuid", "ts_ms", "rid", "n"] + (["init_expiry"] if "init_expiry" in nodes.columns else [])
-    parts = [partitions] if partitions else []
-    ordered = nodes.select(*cols).repartition(*parts, "uuid").sortWithinPartitions("uuid", "ts_ms")
-    return ordered.mapInPandas(_scan_windows(ttls_ms), OPENINGS_SCHEMA)
+    # One yes/no action decides the plan, so logs without hot ids get a
+    # plan with no split branches at all.
+    if hot is None or "init_expiry" in nodes.columns or hot.isEmpty():
+        return _scan_openings(nodes, ttls_seconds)
+    cold = _scan_openings(nodes.join(hot, "uuid", "left_anti"), ttls_seconds)
+    hot_nodes = nodes.join(hot, "uuid", "left_semi")
+    for s in ttls_seconds:
+        cold = cold.unionByName(split_window_openings(hot_nodes, s))
+    return cold
 
 
 def cache_windows(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
     """(request_id, uuid, opened_ms, expires_ms, hits): every cache entry lifetime."""
-    w = window_openings(found_nodes(requests, store), [ttl_seconds])
+    w = window_openings(found_nodes(requests, store), [ttl_seconds], hot_ids(requests))
     return w.select(
         "request_id",
         "uuid",
@@ -171,7 +200,7 @@ def label_requests(requests: DataFrame, store: DataFrame, ttl_seconds: int = sch
     hot id over time; the node carries whether its first request opened a window.
     """
     nodes = found_nodes(requests, store)
-    opens = window_openings(nodes, [ttl_seconds]).select(
+    opens = window_openings(nodes, [ttl_seconds], hot_ids(requests)).select(
         "uuid", F.col("opened_ms").alias("ts_ms"), F.col("request_id").alias("opening_rid")
     )
     node_flags = nodes.select("uuid", "ts_ms", F.lit(True).alias("found")).join(opens, ["uuid", "ts_ms"], "left")
@@ -200,7 +229,7 @@ def hit_miss_summary(labelled: DataFrame) -> DataFrame:
 def hit_miss_tally(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
     """(hits, misses, not_found) over the whole log, from partial counts only."""
     nodes = found_nodes(requests, store)
-    opens = window_openings(nodes, [ttl_seconds])
+    opens = window_openings(nodes, [ttl_seconds], hot_ids(requests))
     parts = (
         requests.select(F.lit(1).cast("long").alias("req"), F.lit(0).cast("long").alias("found"), F.lit(0).cast("long").alias("hits"))
         .unionByName(nodes.select(F.lit(0).cast("long").alias("req"), F.col("n").alias("found"), F.lit(0).cast("long").alias("hits")))
@@ -220,7 +249,7 @@ def hit_miss_tally(requests: DataFrame, store: DataFrame, ttl_seconds: int = sch
 
 def hit_miss_by_uuid(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
     """(uuid, requests, hits, misses, found) per requested id, as typed."""
-    opens = window_openings(found_nodes(requests, store), [ttl_seconds])
+    opens = window_openings(found_nodes(requests, store), [ttl_seconds], hot_ids(requests))
     zero = F.lit(0).cast("long")
     parts = (
         requests.select("uuid", F.lit(1).cast("long").alias("req"), zero.alias("hits"), F.lit(False).alias("found"))
@@ -247,7 +276,7 @@ def hit_miss_by_hour(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
     ``hour_start`` is a zone-less timestamp holding the UTC wall time, so it
     reads the same whatever the session's time zone."""
     nodes = found_nodes(requests, store)
-    opens = window_openings(nodes, [ttl_seconds])
+    opens = window_openings(nodes, [ttl_seconds], hot_ids(requests))
     hour_ms = 3600 * 1000
 
     def hour(c):
@@ -273,7 +302,7 @@ def hit_miss_by_hour(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
 def hit_rate_by_ttl(requests: DataFrame, store: DataFrame,
                     ttls_seconds: Sequence[int] = schemas.TTL_CHOICES_SECONDS) -> DataFrame:
     """(ttl_seconds, hits, misses, hit_rate) for each time-to-live; one sort serves all."""
-    opens = window_openings(found_nodes(requests, store), list(ttls_seconds))
+    opens = window_openings(found_nodes(requests, store), list(ttls_seconds), hot_ids(requests))
     ttl_array = F.array(*[F.lit(int(s) * 1000).cast("long") for s in ttls_seconds])
     totals = requests.agg(F.count(F.lit(1)).alias("req")).select(
         F.explode(ttl_array).alias("ttl_ms"), F.col("req").cast("long").alias("req"), F.lit(0).cast("long").alias("hits")
