@@ -17,12 +17,26 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings the JSON-reading jobs set on the session they are given: objects
+# with repeated keys are valid JSON (the last occurrence wins, as in Python's
+# json module) instead of failing to parse.
+JOB_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Set :data:`JOB_CONF` on ``spark``."""
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
+
+
 def build_session(app_name: str = "roadpulse", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with :data:`DEFAULT_CONF` plus ``conf``; ``master`` only for local runs."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    for k, v in {**DEFAULT_CONF, **JOB_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

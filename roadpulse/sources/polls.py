@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import schemas
+from roadpulse.session import apply_job_settings
 
 
 def read_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -13,6 +14,7 @@ def read_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     Bodies stay text; they are parsed later, so a bad body can never fail the read.
     """
+    apply_job_settings(spark)
     reader = spark.read.schema(schemas.POLLS_SCHEMA)
     if fmt == "json":
         return reader.json(path, mode="PERMISSIVE")

@@ -182,3 +182,43 @@ def test_cache_labels_across_arrow_batches(spark):
         assert got == expected
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+# Feed bodies, made up for the test: one JSON value, or text that only
+# starts like one.
+BODIES = [
+    '{"alerts":[{"uuid":"a"}]}',
+    ' {"alerts":[{"uuid":"b"},{"uuid":""}]} ',
+    '{"alerts":[{"uuid":"c"}]}}',                 # extra closing brace
+    '{"alerts":[{"uuid":"d"}]} {"alerts":[]}',    # a second value after the first
+    '{"alerts":[{"uuid":"e"}]}],[{"x":1}',        # would close a wrapping array early
+    '[1] [2]',
+    '"a" "b"',
+    '{} junk',
+    '   ',
+    '',
+    '{"alerts":[{"uuid":"f"}],"x":1,"x":2}',      # repeated key: still one valid value
+    '{"alerts":null}',
+    '{"note":"~roadpulse-end~","alerts":[{"uuid":"g"}]}',
+    '502 Bad Gateway',
+    None,
+]
+
+
+def test_poll_bodies_count_as_one_json_value_or_unreadable(spark):
+    import duckdb
+
+    from roadpulse.operators import polls as P
+    from roadpulse.plans.feed import POLL_QUALITY_SQL
+    from roadpulse.session import apply_job_settings
+
+    apply_job_settings(spark)
+    rows = [(i, None, 200, b) for i, b in enumerate(BODIES)]
+    df = spark.createDataFrame(rows, schemas.POLLS_SCHEMA)
+    got = normalized(P.poll_quality(df).collect())
+    assert got == normalized([(200, 15, 0, 1, 9, 1, 5, 1)])
+    duck = duckdb.connect()
+    duck.register("feed_polls", df.toPandas())
+    assert got == normalized(duck.sql(POLL_QUALITY_SQL).fetchall())
+    uuids = sorted(r.uuid for r in P.explode_alerts(df).collect())
+    assert uuids == ["", "a", "b", "f", "g"]
