@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from roadpulse import schemas
 from roadpulse.functions.jsonfields import is_json_object
+from roadpulse.operators.partitioning import hot_keys, salted_left_join
 from roadpulse.operators.ttl_split import split_window_openings
 
 OPENINGS_SCHEMA = T.StructType([
@@ -152,12 +153,9 @@ def _scan_openings(nodes: DataFrame, ttls_seconds: Sequence[int], partitions: in
 
 
 def hot_ids(requests: DataFrame, min_requests: int = HOT_ID_REQUESTS) -> DataFrame:
-    """(uuid) of ids with at least ``min_requests`` requests.
-
-    The count reads only the id column and runs map-side first, so the hot
-    id itself costs one row per input partition."""
-    counts = requests.groupBy("uuid").agg(F.count(F.lit(1)).alias("_requests"))
-    return counts.where(F.col("_requests") >= min_requests).select("uuid")
+    """(uuid) of the heaviest ids with at least ``min_requests`` requests, a
+    list short enough to broadcast (:func:`roadpulse.operators.partitioning.hot_keys`)."""
+    return hot_keys(requests.select("uuid"), "uuid", min_requests)
 
 
 def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CACHE_TTL_SECONDS,),
@@ -174,6 +172,7 @@ def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CAC
     # plan with no split branches at all.
     if hot is None or "init_expiry" in nodes.columns or hot.isEmpty():
         return _scan_openings(nodes, ttls_seconds)
+    hot = F.broadcast(hot)
     cold = _scan_openings(nodes.join(hot, "uuid", "left_anti"), ttls_seconds)
     hot_nodes = nodes.join(hot, "uuid", "left_semi")
     for s in ttls_seconds:
@@ -193,14 +192,16 @@ def cache_windows(requests: DataFrame, store: DataFrame, ttl_seconds: int = sche
     )
 
 
-def label_requests(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
+def label_requests(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS,
+                   hot: DataFrame | None = None) -> DataFrame:
     """(request_id, uuid, ts_ms, found, http_status, status) for every request.
 
     Requests join back to their node on (uuid, ts_ms), a key that spreads a
     hot id over time; the node carries whether its first request opened a window.
     """
     nodes = found_nodes(requests, store)
-    opens = window_openings(nodes, [ttl_seconds], hot_ids(requests)).select(
+    hot = hot_ids(requests) if hot is None else hot
+    opens = window_openings(nodes, [ttl_seconds], hot).select(
         "uuid", F.col("opened_ms").alias("ts_ms"), F.col("request_id").alias("opening_rid")
     )
     node_flags = nodes.select("uuid", "ts_ms", F.lit(True).alias("found")).join(opens, ["uuid", "ts_ms"], "left")
@@ -320,13 +321,14 @@ def hit_rate_by_ttl(requests: DataFrame, store: DataFrame,
 def lookup_alerts(requests: DataFrame, store: DataFrame) -> DataFrame:
     """(request_id, uuid, found, http_status, doc) for every request; no time-to-live.
 
-    The store side is unique per id; a hot id on the request side is split by
-    adaptive execution's skew-join handling, which replicates the one matching
-    store partition instead of sending every request of that id to one task.
+    The store side is unique per id. Requests of hot ids are salted by
+    request id and meet a copy of their stored row per salt, so no task
+    receives all requests of one id.
     """
     docs = store.select("uuid", "doc", F.lit(True).alias("_found"))
     found = F.coalesce(F.col("_found"), F.lit(False))
-    return requests.join(docs, "uuid", "left").select(
+    joined = salted_left_join(requests, docs, "uuid", hot_ids(requests), F.xxhash64("request_id"))
+    return joined.select(
         "request_id",
         "uuid",
         found.alias("found"),
@@ -342,12 +344,14 @@ def lookup_responses(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
     Stored documents are validated once on the store side and spliced in as
     text, so every field survives and no request re-parses a document.
     """
-    labels = label_requests(requests, store, ttl_seconds)
+    hot = hot_ids(requests)
+    labels = label_requests(requests, store, ttl_seconds, hot)
     evento = store.select("uuid", F.when(is_json_object(F.col("doc")), F.col("doc")).alias("evento"))
     body = F.concat(
         F.lit('{"status":"'), F.col("status"), F.lit('","evento":'), F.coalesce(F.col("evento"), F.lit("null")), F.lit("}")
     )
-    return labels.join(evento, "uuid", "left").select("request_id", "http_status", body.alias("response"))
+    joined = salted_left_join(labels, evento, "uuid", hot, F.xxhash64("request_id"))
+    return joined.select("request_id", "http_status", body.alias("response"))
 
 
 def approx_top_requested(requests: DataFrame, k: int = 100) -> DataFrame:

@@ -53,3 +53,36 @@ def test_hot_ids_take_the_split_path(spark):
     mixed = lookup.window_openings(nodes, [60, 300], lookup.hot_ids(requests, 2000))
     whole = lookup.window_openings(nodes, [60, 300])
     assert normalized(mixed.collect()) == normalized(whole.collect())
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from roadpulse.operators.partitioning import salted_left_join
+
+    tables = table_dir("sf0.01")
+    requests, store = _requests(spark, tables), _store(spark, tables)
+    hot = lookup.hot_ids(requests, 2000)
+    assert hot.count() >= 1
+    docs = store.select("uuid", "doc")
+    salted = salted_left_join(requests, docs, "uuid", hot, F.xxhash64("request_id"), salts=7)
+    plain = requests.join(docs, "uuid", "left")
+    cols = ["request_id", "uuid", "ts_ms", "doc"]
+    assert normalized(salted.select(*cols).collect()) == normalized(plain.select(*cols).collect())
+
+
+def test_lookup_jobs_equal_with_hot_paths_forced(spark, monkeypatch):
+    tables = table_dir("sf0.01")
+    requests, store = _requests(spark, tables), _store(spark, tables)
+    jobs = {
+        "labels": lambda: lookup.label_requests(requests, store),
+        "tally": lambda: lookup.hit_miss_tally(requests, store),
+        "by_ttl": lambda: lookup.hit_rate_by_ttl(requests, store, [60, 300]),
+        "alerts": lambda: lookup.lookup_alerts(requests, store),
+        "responses": lambda: lookup.lookup_responses(requests, store),
+    }
+    plain = {name: normalized(job().collect()) for name, job in jobs.items()}
+    real_hot_ids = lookup.hot_ids
+    monkeypatch.setattr(lookup, "hot_ids", lambda r, min_requests=2000: real_hot_ids(r, min_requests))
+    for name, job in jobs.items():
+        assert normalized(job().collect()) == plain[name], name
