@@ -3,6 +3,7 @@
 from roadpulse.functions.jsonfields import (
     is_json_document,
     is_json_object,
+    json_envelope,
     json_number,
     json_scalar_text,
     json_string,
@@ -20,6 +21,7 @@ __all__ = [
     "epoch_day",
     "is_json_document",
     "is_json_object",
+    "json_envelope",
     "json_number",
     "json_scalar_text",
     "json_string",

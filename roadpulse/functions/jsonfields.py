@@ -112,3 +112,15 @@ def json_scalar_text(v: Column, path: str) -> Column:
         .when(kind == "STRING", F.try_variant_get(x, "$", "string"))
         .otherwise(F.to_json(x))
     )
+
+
+def json_envelope(status: Column, doc: Column) -> Column:
+    """The lookup service's response body, ``{"status":<status>,"evento":<doc>}``.
+
+    ``status`` is a plain word (``hit`` or ``miss``); ``doc`` is the text of a
+    valid JSON object, spliced in unchanged so every field survives, or null,
+    which is written as an explicit JSON ``null``.
+    """
+    return F.concat(
+        F.lit('{"status":"'), status, F.lit('","evento":'), F.coalesce(doc, F.lit("null")), F.lit("}")
+    )

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse import schemas
-from roadpulse.functions.jsonfields import is_json_object
+from roadpulse.functions.jsonfields import is_json_object, json_envelope
 from roadpulse.operators.partitioning import hot_keys, salted_left_join
 from roadpulse.operators.ttl_split import split_window_openings
 
@@ -347,9 +347,7 @@ def lookup_responses(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
     hot = hot_ids(requests)
     labels = label_requests(requests, store, ttl_seconds, hot)
     evento = store.select("uuid", F.when(is_json_object(F.col("doc")), F.col("doc")).alias("evento"))
-    body = F.concat(
-        F.lit('{"status":"'), F.col("status"), F.lit('","evento":'), F.coalesce(F.col("evento"), F.lit("null")), F.lit("}")
-    )
+    body = json_envelope(F.col("status"), F.col("evento"))
     joined = salted_left_join(labels, evento, "uuid", hot, F.xxhash64("request_id"))
     return joined.select("request_id", "http_status", body.alias("response"))
 
