@@ -130,3 +130,30 @@ def test_ledger_replay_reuses_committed_batch(spark, tmp_out):
     again = ledger.write(spark.range(10).select(F.col("id").alias("x")), 0)
     assert sorted(r["x"] for r in again.collect()) == [0, 1, 2]
     assert ledger.committed().count() == 3
+
+
+def test_ledger_compaction_keeps_every_committed_row(spark, tmp_out):
+    from roadpulse.streaming.ledger import BatchLedger
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    path = os.path.join(tmp_out, "l")
+    ledger = BatchLedger(spark, path, schema, compact_every=3)
+    # A seed batch before the stream's first, and an empty batch.
+    ledger.write(spark.range(1000, 1002).select(F.col("id").alias("x")), -1)
+    expected = [(1000, -1), (1001, -1)]
+    ledger.write(spark.range(0).select(F.col("id").alias("x")), 0)
+    for b in range(1, 9):
+        rows = spark.range(b * 10, b * 10 + b + 1).select(F.col("id").alias("x"))
+        ledger.write(rows, b)
+        expected += [(x, b) for x in range(b * 10, b * 10 + b + 1)]
+        # A replayed batch reads back its first result, from a snapshot or not.
+        again = ledger.write(spark.range(5).select(F.col("id").alias("x")), b)
+        assert sorted(r["x"] for r in again.collect()) == list(range(b * 10, b * 10 + b + 1))
+    assert os.path.isdir(os.path.join(path, "snapshots"))
+    got = sorted((r["x"], r["batch_id"]) for r in ledger.committed().collect())
+    assert got == sorted(expected)
+    assert sorted(r["x"] for r in ledger.before(3).collect()) == [10, 11, 20, 21, 22, 1000, 1001]
+    assert sorted(r["x"] for r in ledger.latest_batch().collect()) == list(range(80, 89))
+    # A fresh reader over the same folder sees the same rows.
+    reopened = BatchLedger(spark, path, schema, compact_every=3)
+    assert sorted((r["x"], r["batch_id"]) for r in reopened.committed().collect()) == sorted(expected)
