@@ -61,14 +61,17 @@ HOT_ID_REQUESTS = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def found_nodes(requests: DataFrame, store: DataFrame) -> DataFrame:
+def found_nodes(requests: DataFrame, store: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """(uuid, ts_ms, rid, n) for requests of ids the store holds: one row per
-    id and millisecond, with the smallest request id and the request count."""
+    id and millisecond, with the smallest request id and the request count.
+
+    Nodes of ids in ``hot`` are salted by time for the match against the
+    store, so no task receives all nodes of one id."""
     nodes = requests.groupBy("uuid", "ts_ms").agg(
         F.min("request_id").alias("rid"),
         F.count(F.lit(1)).alias("n"),
     )
-    return nodes.join(store.select("uuid"), "uuid", "left_semi")
+    return salted_left_join(nodes, store.select("uuid"), "uuid", hot, F.xxhash64("ts_ms"), how="left_semi")
 
 
 class _WindowScan:
@@ -158,6 +161,13 @@ def hot_ids(requests: DataFrame, min_requests: int = HOT_ID_REQUESTS) -> DataFra
     return hot_keys(requests.select("uuid"), "uuid", min_requests)
 
 
+def hot_ids_or_none(requests: DataFrame, min_requests: int = HOT_ID_REQUESTS) -> DataFrame | None:
+    """:func:`hot_ids`, or None when there are none. One yes/no action decides,
+    so logs without hot ids get plans with no split or salted branches."""
+    hot = hot_ids(requests, min_requests)
+    return None if hot.isEmpty() else hot
+
+
 def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CACHE_TTL_SECONDS,),
                     hot: DataFrame | None = None) -> DataFrame:
     """(ttl_ms, uuid, opened_ms, request_id, hits): one row per cache window.
@@ -168,9 +178,7 @@ def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CAC
     timeline (:mod:`roadpulse.operators.ttl_split`); the rest go through one
     sorted scan per partition.
     """
-    # One yes/no action decides the plan, so logs without hot ids get a
-    # plan with no split branches at all.
-    if hot is None or "init_expiry" in nodes.columns or hot.isEmpty():
+    if hot is None or "init_expiry" in nodes.columns:
         return _scan_openings(nodes, ttls_seconds)
     hot = F.broadcast(hot)
     cold = _scan_openings(nodes.join(hot, "uuid", "left_anti"), ttls_seconds)
@@ -182,7 +190,8 @@ def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CAC
 
 def cache_windows(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
     """(request_id, uuid, opened_ms, expires_ms, hits): every cache entry lifetime."""
-    w = window_openings(found_nodes(requests, store), [ttl_seconds], hot_ids(requests))
+    hot = hot_ids_or_none(requests)
+    w = window_openings(found_nodes(requests, store, hot), [ttl_seconds], hot)
     return w.select(
         "request_id",
         "uuid",
@@ -193,14 +202,17 @@ def cache_windows(requests: DataFrame, store: DataFrame, ttl_seconds: int = sche
 
 
 def label_requests(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS,
-                   hot: DataFrame | None = None) -> DataFrame:
+                   hot: DataFrame | None | str = "find") -> DataFrame:
     """(request_id, uuid, ts_ms, found, http_status, status) for every request.
 
     Requests join back to their node on (uuid, ts_ms), a key that spreads a
     hot id over time; the node carries whether its first request opened a window.
+    ``hot`` is the hot-id list (None when there are none); by default it is
+    found from ``requests``.
     """
-    nodes = found_nodes(requests, store)
-    hot = hot_ids(requests) if hot is None else hot
+    if isinstance(hot, str):
+        hot = hot_ids_or_none(requests)
+    nodes = found_nodes(requests, store, hot)
     opens = window_openings(nodes, [ttl_seconds], hot).select(
         "uuid", F.col("opened_ms").alias("ts_ms"), F.col("request_id").alias("opening_rid")
     )
@@ -229,8 +241,9 @@ def hit_miss_summary(labelled: DataFrame) -> DataFrame:
 
 def hit_miss_tally(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
     """(hits, misses, not_found) over the whole log, from partial counts only."""
-    nodes = found_nodes(requests, store)
-    opens = window_openings(nodes, [ttl_seconds], hot_ids(requests))
+    hot = hot_ids_or_none(requests)
+    nodes = found_nodes(requests, store, hot)
+    opens = window_openings(nodes, [ttl_seconds], hot)
     parts = (
         requests.select(F.lit(1).cast("long").alias("req"), F.lit(0).cast("long").alias("found"), F.lit(0).cast("long").alias("hits"))
         .unionByName(nodes.select(F.lit(0).cast("long").alias("req"), F.col("n").alias("found"), F.lit(0).cast("long").alias("hits")))
@@ -250,7 +263,8 @@ def hit_miss_tally(requests: DataFrame, store: DataFrame, ttl_seconds: int = sch
 
 def hit_miss_by_uuid(requests: DataFrame, store: DataFrame, ttl_seconds: int = schemas.CACHE_TTL_SECONDS) -> DataFrame:
     """(uuid, requests, hits, misses, found) per requested id, as typed."""
-    opens = window_openings(found_nodes(requests, store), [ttl_seconds], hot_ids(requests))
+    hot = hot_ids_or_none(requests)
+    opens = window_openings(found_nodes(requests, store, hot), [ttl_seconds], hot)
     zero = F.lit(0).cast("long")
     parts = (
         requests.select("uuid", F.lit(1).cast("long").alias("req"), zero.alias("hits"), F.lit(False).alias("found"))
@@ -276,8 +290,9 @@ def hit_miss_by_hour(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
 
     ``hour_start`` is a zone-less timestamp holding the UTC wall time, so it
     reads the same whatever the session's time zone."""
-    nodes = found_nodes(requests, store)
-    opens = window_openings(nodes, [ttl_seconds], hot_ids(requests))
+    hot = hot_ids_or_none(requests)
+    nodes = found_nodes(requests, store, hot)
+    opens = window_openings(nodes, [ttl_seconds], hot)
     hour_ms = 3600 * 1000
 
     def hour(c):
@@ -303,7 +318,8 @@ def hit_miss_by_hour(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
 def hit_rate_by_ttl(requests: DataFrame, store: DataFrame,
                     ttls_seconds: Sequence[int] = schemas.TTL_CHOICES_SECONDS) -> DataFrame:
     """(ttl_seconds, hits, misses, hit_rate) for each time-to-live; one sort serves all."""
-    opens = window_openings(found_nodes(requests, store), list(ttls_seconds), hot_ids(requests))
+    hot = hot_ids_or_none(requests)
+    opens = window_openings(found_nodes(requests, store, hot), list(ttls_seconds), hot)
     ttl_array = F.array(*[F.lit(int(s) * 1000).cast("long") for s in ttls_seconds])
     totals = requests.agg(F.count(F.lit(1)).alias("req")).select(
         F.explode(ttl_array).alias("ttl_ms"), F.col("req").cast("long").alias("req"), F.lit(0).cast("long").alias("hits")
@@ -327,7 +343,7 @@ def lookup_alerts(requests: DataFrame, store: DataFrame) -> DataFrame:
     """
     docs = store.select("uuid", "doc", F.lit(True).alias("_found"))
     found = F.coalesce(F.col("_found"), F.lit(False))
-    joined = salted_left_join(requests, docs, "uuid", hot_ids(requests), F.xxhash64("request_id"))
+    joined = salted_left_join(requests, docs, "uuid", hot_ids_or_none(requests), F.xxhash64("request_id"))
     return joined.select(
         "request_id",
         "uuid",
@@ -344,7 +360,7 @@ def lookup_responses(requests: DataFrame, store: DataFrame, ttl_seconds: int = s
     Stored documents are validated once on the store side and spliced in as
     text, so every field survives and no request re-parses a document.
     """
-    hot = hot_ids(requests)
+    hot = hot_ids_or_none(requests)
     labels = label_requests(requests, store, ttl_seconds, hot)
     evento = store.select("uuid", F.when(is_json_object(F.col("doc")), F.col("doc")).alias("evento"))
     body = json_envelope(F.col("status"), F.col("evento"))

@@ -38,19 +38,19 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEY
 
 
 def salted_left_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None,
-                     salt_of: Column, salts: int = 256) -> DataFrame:
-    """``big.join(small, key, "left")``, with the rows of hot keys spread over
-    ``salts`` tasks.
+                     salt_of: Column, salts: int = 256, how: str = "left") -> DataFrame:
+    """``big.join(small, key, how)`` (``left``, ``left_semi`` or ``left_anti``),
+    with the rows of hot keys spread over ``salts`` tasks.
 
     Rows of keys listed in ``hot`` (a small list, broadcast) get a salt from
     ``salt_of`` (any well-spread column of ``big``, reduced modulo ``salts``);
     their ``small`` rows are copied once per salt. Every other row has salt 0
     and one copy. One join on (key, salt) then gives exactly the plain join's
-    rows, each side scanned once. ``hot`` of None, or an empty list, gives
-    the plain join.
+    rows, each side scanned once. ``hot`` of None gives the plain join (an
+    empty list gives the same rows through the salted plan).
     """
-    if hot is None or hot.isEmpty():
-        return big.join(small, key, "left")
+    if hot is None:
+        return big.join(small, key, how)
     flag = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     left = big.join(flag, key, "left").withColumn(
@@ -59,4 +59,4 @@ def salted_left_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame
     right = small.join(flag, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, F.lit(salts - 1)).otherwise(F.lit(0))))
     ).drop("_hot")
-    return left.join(right, [key, "_salt"], "left").drop("_salt")
+    return left.join(right, [key, "_salt"], how).drop("_salt")
