@@ -14,6 +14,8 @@ come last.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,26 @@ MIN_WORDS = 8
 STEP = 4
 
 
-def _place(doc_id: str, line_no: str) -> Column:
-    """Where a line stands, in the order in which lines are kept."""
-    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.col(line_no).alias("line_no"))
+_LINES = 1 << 31
+#: Stands for a missing document id: more than any id.
+_NO_ID = Decimal(1 << 63)
+
+
+def _place(doc_id: Column, line_no: Column) -> Column:
+    """Where a line stands, as one number in the order in which lines are kept.
+
+    A number, unlike a struct, lets Spark find minima by hashing instead of sorting.
+    """
+    return (F.coalesce(doc_id.cast("decimal(20,0)"), F.lit(_NO_ID)) * F.lit(_LINES) + line_no).cast("decimal(38,0)")
+
+
+def _line_no(place: Column) -> Column:
+    return F.pmod(place, F.lit(_LINES)).cast("int")
+
+
+def _doc_id(place: Column) -> Column:
+    doc_id = ((place - _line_no(place)) / F.lit(_LINES)).cast("decimal(20,0)")
+    return F.when(doc_id < F.lit(_NO_ID), doc_id).cast("bigint")
 
 
 def _line_key(line: Column) -> Column:
@@ -42,7 +61,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
     """``place``, ``key`` and bare ``line`` of every line that has a word."""
     read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
     bare = read.select("doc_id", "line_no", F.btrim("line", F.lit(SPACE)).alias("line")).where("line != ''")
-    return bare.select(_place("doc_id", "line_no").alias("place"), _line_key(F.col("line")).alias("key"), "line")
+    return bare.select(_place(F.col("doc_id"), F.col("line_no")).alias("place"), _line_key(F.col("line")).alias("key"), "line")
 
 
 def _kept_words(quarter: int, size: Column) -> tuple[Column, Column]:
@@ -69,14 +88,13 @@ def quarter_variants(line: Column) -> Column:
 
 
 def word_variants(lines: DataFrame) -> DataFrame:
-    """For each line (``hash``, ``line``, ``gaps``) the variants that lack one word within its gaps.
+    """For each line (``hash``, ``line``, ``gaps`` and ``n`` words) the variants that lack one word within its gaps.
 
     A variant is a hash of the word's position and of what stands left and right of it. The places
     between words give one each as well, which equals that of a line with one more word there.
     Exclusive ors run along the line, so the work grows with its words and not their square.
     """
-    words = F.split("line", " ")
-    read = lines.select("hash", "gaps", F.size(words).alias("n"), F.posexplode(words).alias("at", "word"))
+    read = lines.select("hash", "gaps", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
     read = read.select("hash", "gaps", "n", "at", F.xxhash64("at", "word").alias("l"), F.xxhash64(F.col("n") - F.col("at"), "word").alias("r"))
     line = Window.partitionBy("hash")
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
@@ -111,24 +129,26 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     of the line that stands for it, which for a changed line may itself be removed for an earlier one.
     """
     spark = docs.sparkSession
-    lines = split_lines(docs)
-    grouped = lines.select("place", "key", quarter_variants(F.col("line")).alias("variants"), _n_words(F.col("line")).alias("n_words"))
-    grouped = grouped.groupBy("key")
-    grouped = grouped.agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("variants").alias("variants"), F.first("n_words").alias("n_words"))
-    grouped = grouped.select("*", F.col("key.a").alias("hash"), F.col("first.doc_id").alias("near_id"), F.col("first.line_no").alias("line_no"))
-    distinct = stored(spark, grouped, "lines")
-
-    quarters = distinct.select("hash", "near_id", "line_no", "n_words", F.posexplode("variants").alias("cut", "variant"))
+    read = split_lines(docs)
+    read = read.select("place", "key.*", _n_words(F.col("line")).alias("n_words"), quarter_variants(F.col("line")).alias("cuts"))
+    lines = stored(spark, read, "lines")
+    cuts = [F.first(F.get("cuts", F.lit(i))).alias(f"cut{i}") for i in range(8)]
+    grouped = lines.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("n_words").alias("n_words"), *cuts)
+    distinct = stored(spark, grouped, "distinct-lines")
+
+    variants = F.posexplode(F.array(*[f"cut{i}" for i in range(8)])).alias("cut", "variant")
+    quarters = distinct.select(F.col("a").alias("hash"), "first", "n_words", variants).where("variant is not null")
     near = quarters.join(_shared(quarters), "variant", "left_semi")
     size = F.col("n_words") - F.col("n_words") % STEP - F.when(F.col("cut") < 4, 0).otherwise(STEP)
     left = F.floor(size * (F.col("cut") % 4) / 4)
     gap = F.struct(left.alias("start"), (F.floor(size * (F.col("cut") % 4 + 1) / 4) + F.col("n_words") - size).alias("end"))
-    near = near.groupBy("near_id", "line_no").agg(F.collect_set(gap).alias("gaps"))
-    near = near.groupBy("near_id").agg(F.collect_list(F.struct("line_no", "gaps")).alias("wanted"))
+    near = near.groupBy("first").agg(F.collect_set(gap).alias("gaps"))
+    near = near.select(_doc_id(F.col("first")).alias("near_id"), _line_no(F.col("first")).alias("line_no"), "gaps").groupBy("near_id").agg(F.collect_list(F.struct("line_no", "gaps")).alias("wanted"))
     read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.split(F.col("text").cast("string"), "\n").alias("all"))
     found = read.join(near, F.col("doc_id").eqNullSafe(F.col("near_id"))).select("doc_id", "all", F.inline("wanted"))
-    found = found.select(_place("doc_id", "line_no").alias("place"), F.btrim(F.get("all", F.col("line_no")), F.lit(SPACE)).alias("line"), "gaps")
-    found = found.where("line != ''").withColumn("key", _line_key(F.col("line"))).withColumn("hash", F.col("key.a"))
+    found = found.select(_place(F.col("doc_id"), F.col("line_no")).alias("place"), F.btrim(F.get("all", F.col("line_no")), F.lit(SPACE)).alias("line"), "gaps")
+    found = found.where("line != ''").select("*", _line_key(F.col("line")).alias("key"), F.size(F.split("line", " ")).alias("n"))
+    found = found.withColumn("hash", F.col("key.a"))
     texts = stored(spark, found, "near-lines")
 
     variants = word_variants(texts)
@@ -141,10 +161,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .join(texts.select(F.col("place").alias("earlier"), F.col("line").alias("other")), "earlier")
         .where(one_word_apart(F.col("line"), F.col("other"))).select("key", "earlier")
     )
-    decided = distinct.join(checked.groupBy("key").agg(F.min("earlier").alias("earlier")), "key", "left")
-    decided = decided.where("n > 1 or earlier < first").select("key", F.least("first", F.coalesce("earlier", "first")).alias("keep"))
-    removed = lines.select("key", "place").join(decided, "key").where("place != keep")
-    return removed.select("place.doc_id", "place.line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"))
+    changed = checked.groupBy("key.a", "key.b").agg(F.min("earlier").alias("earlier"))
+    decided = distinct.select("a", "b", "first", "n").join(changed, ["a", "b"], "left").where("n > 1 or earlier < first")
+    decided = decided.select("a", "b", F.least("first", F.coalesce("earlier", "first")).alias("keep"))
+    removed = lines.select("a", "b", "place").join(decided, ["a", "b"]).where("place != keep")
+    at, keep = F.col("place"), F.col("keep")
+    return removed.select(
+        _doc_id(at).alias("doc_id"), _line_no(at).alias("line_no"), _doc_id(keep).alias("keep_doc_id"), _line_no(keep).alias("keep_line_no")
+    )
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
