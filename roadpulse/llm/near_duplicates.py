@@ -33,6 +33,8 @@ SECOND_POSITION = 100 / MIN_PERCENT - 1
 NODE_DOCS = 400
 #: Positions of the signature that must agree before a pair is worth confirming: over 4 deviations below the limit.
 MIN_AGREEING = 90
+#: Partners outside its component that a document is confirmed against, in each node where components meet.
+CLOSEST = 8
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(1, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,7 +117,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def best_links(sketches: np.ndarray, labels: np.ndarray) -> list[tuple[int, int]]:
     """Pairs that hold a node's documents together: the most alike ones that connect all that can be connected.
 
-    Where documents already share labels, each one's two best partners under every other label.
+    Where documents already share labels, each one's closest partners under other labels.
     """
     n, links = len(sketches), []
     if len(np.unique(labels)) == n:
@@ -132,12 +134,8 @@ def best_links(sketches: np.ndarray, labels: np.ndarray) -> list[tuple[int, int]
         return links
     for i in range(n):
         alike = np.where(labels == labels[i], 0, (sketches == sketches[i]).sum(axis=1))
-        order = np.argsort(-alike, kind="stable")[: int((alike >= MIN_AGREEING).sum())]
-        seen: dict[int, int] = {}
-        for j in order:
-            seen[labels[j]] = seen.get(labels[j], 0) + 1
-            if seen[labels[j]] <= 2:
-                links.append((i, int(j)))
+        close = np.argsort(-alike, kind="stable")[:CLOSEST]
+        links += [(i, int(j)) for j in close if alike[j] >= MIN_AGREEING]
     return links
 
 
