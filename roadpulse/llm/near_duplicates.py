@@ -172,9 +172,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        alike = []
-        for one, other in zip(batch.column(2), batch.column(3), strict=True):
-            x, y = shingle_set(one.as_py()), shingle_set(other.as_py())
+        alike, last, y = [], None, None
+        for one, b, other in zip(batch.column(2), batch.column(1).to_pylist(), batch.column(3), strict=True):
+            if b != last:  # pairs come sorted by b
+                last, y = b, shingle_set(other.as_py())
+            x = shingle_set(one.as_py())
             shared = len(np.intersect1d(x, y, assume_unique=True))
             alike.append(100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.bool_())], ["a", "b", "alike"])
