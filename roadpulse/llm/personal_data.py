@@ -36,8 +36,6 @@ CONTEXT_CHARS = 80
 #: Different contexts in which a word must stand beside an entity before it can reveal it.
 MIN_CONTEXTS = 2
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
-#: Hash buckets that tell which words are worth counting; their number bounds what is broadcast.
-WORD_BUCKETS = 1 << 18
 
 
 def _digits(match: Column) -> Column:
@@ -129,11 +127,7 @@ def disclosing_words(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     pairs = contexts.select("entity", "context").distinct().select("entity", F.explode(_words(F.col("context"))).alias("word"))
     pairs = stored(spark, pairs.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS), "word-pairs")
-    bucket = lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).alias("bucket")
-    # At most WORD_BUCKETS rows, whatever the number of pairs.
-    worth = F.broadcast(pairs.select(bucket(F.col("word"))).distinct())
-    used = docs.select(F.explode(_words(F.col("text").cast("string"))).alias("word")).select("word", bucket(F.col("word")))
-    used = used.join(worth, "bucket", "left_semi").groupBy("word").agg(F.count("*").alias("uses"))
+    used = docs.select(F.explode(_words(F.col("text").cast("string"))).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
     entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("texts"))
     information = F.log2(F.lit(max(2, docs.count())) / F.greatest("texts", F.lit(1)))
     weighed = pairs.join(used, "word").join(entities, "entity").select(
