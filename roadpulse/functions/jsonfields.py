@@ -12,12 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-# A JSON number or literal, for documents that are a bare scalar.
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 _JSON_WS = " \t\r\n"
-# Second element of the array a text is parsed in to check that it holds a
-# single JSON value.
-_MARKER = "~roadpulse-end~"
 
 
 def parse_json(text: Column) -> Column:
@@ -26,42 +21,25 @@ def parse_json(text: Column) -> Column:
 
     The Variant parser stops after the first value, so ``'{} junk'`` or
     ``'[1] [2]'`` would parse. The text is therefore parsed as the array
-    ``[<text>,"<marker>"]``: that array has two elements, the second the
-    marker, exactly when the text is one value. Text that itself holds the
-    marker (never seen in practice) is parsed plainly and checked by its
-    first and last characters instead. Objects with a repeated key parse
-    (the last occurrence wins) when the session allows it, as the jobs'
-    readers arrange (:data:`roadpulse.session.JOB_CONF`).
+    ``[<text>,"<hash of the text>"]``: that array has two elements, the second the
+    hash, exactly when the text is one value, and no text holds its own hash.
+    Objects with a repeated key parse (the last occurrence wins) when the
+    session allows it, as the jobs' readers arrange
+    (:data:`roadpulse.session.JOB_CONF`).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _MARKER + '"]')))
+    marker = F.concat(F.lit("end "), F.xxhash64(text).cast("string"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
     whole = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER))
+        (F.try_variant_get(wrapped, "$[1]", "string") == marker)
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
-    plain = F.try_parse_json(text)
-    return (
-        F.when(~text.contains(_MARKER), F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant")))
-        .otherwise(F.when(_closes(text), plain))
-    )
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _strip_ws(text: Column) -> Column:
     return F.btrim(text, F.lit(_JSON_WS))
 
 
-def _closes(text: Column) -> Column:
-    """The last character matches the first, as one JSON value requires."""
-    t = _strip_ws(text)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(t) >= 2))
-        .otherwise(t.rlike(_JSON_SCALAR))
-    )
-
-
 def is_json_document(text: Column, parsed: Column | None = None) -> Column:
     """True when the whole text is one valid JSON value (whitespace around
     allowed); null text gives null. ``parsed`` may pass :func:`parse_json` of ``text``."""

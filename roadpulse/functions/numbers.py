@@ -27,14 +27,14 @@ def lenient_integral(c: Column, dtype: T.DataType = T.IntegerType()) -> Column:
     """Parse text as an int or bigint, truncating decimal text toward zero.
 
     ``'7.0'`` and ``'7.9'`` give 7, ``'-7.9'`` gives -7, ``' 6'`` gives 6; words,
-    empty text and values out of range give null. Whole numbers take the exact
-    integral cast; only decimal text goes through a decimal, so large longs
-    never lose precision.
+    empty text and values out of range give null. The whole part is taken from
+    the text, so no digit after the point can round it up; only text with an
+    exponent goes through a double.
     """
     t = _clean_number_text(c)
-    direct = t.try_cast(dtype)
-    via_decimal = t.try_cast(T.DecimalType(38, 6)).try_cast(dtype)
-    return F.coalesce(direct, via_decimal)
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    plain = F.when(whole.rlike("[0-9]"), whole).otherwise("0").try_cast(dtype)
+    return F.when(t.rlike("[eE]"), t.try_cast("double").try_cast(dtype)).when(t.isNotNull(), plain)
 
 
 def lenient_float(c: Column, dtype: T.DataType = T.FloatType()) -> Column:

@@ -47,13 +47,16 @@ def filter_required(typed: DataFrame, cols: tuple[str, ...] = REQUIRED) -> DataF
 
 def normalize(valid: DataFrame) -> DataFrame:
     """Project the seven clean columns: trimmed, lower-cased keys; defaults for
-    missing description, votes and reliability; the id as it is."""
+    missing description, votes and reliability; the id as it is.
+
+    Adding zero turns -0.0 votes into 0.0, which streams would otherwise keep apart.
+    """
     return valid.select(
         lower_text(trim_text(F.col("city"))).alias("comuna"),
         lower_text(trim_text(F.col("tipo"))).alias("tipo_incidente"),
         F.col("pubMillis").cast("long").alias("timestamp"),
         default_if_null(trim_text(F.col("reportDescription")), "").alias("descripcion"),
-        default_if_null(F.col("nThumbsUp").cast("double"), 0.0).alias("votos_positivos"),
+        (default_if_null(F.col("nThumbsUp").cast("double"), 0.0) + 0.0).alias("votos_positivos"),
         default_if_null(F.col("reliability"), 0).cast("int").alias("confiabilidad"),
         F.col("uuid").alias("identificador_unico"),
     )

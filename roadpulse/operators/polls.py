@@ -177,8 +177,8 @@ def poll_quality(polls: DataFrame) -> DataFrame:
         body.isNull().cast("int").alias("no_body"),
         (body.isNotNull() & ~valid).cast("int").alias("unreadable"),
         (valid & arr.isNull()).cast("int").alias("no_alerts"),
-        F.coalesce(F.size(elems), F.lit(0)).cast("long").alias("elements"),
-        F.coalesce(F.size(bad), F.lit(0)).cast("long").alias("bad_uuid"),
+        F.coalesce(F.array_size(elems), F.lit(0)).cast("long").alias("elements"),
+        F.coalesce(F.array_size(bad), F.lit(0)).cast("long").alias("bad_uuid"),
     )
     per_poll = per_row.groupBy("status_code", "poll_id").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -66,6 +66,19 @@ def report_by_day_type(clean: DataFrame) -> DataFrame:
     )
 
 
+def report_by_commune_day_type(clean: DataFrame) -> DataFrame:
+    """(comuna, dia, tipo_incidente, cantidad_eventos, avg_votos, avg_confiabilidad): where and when a type peaks."""
+    return (
+        blank_keys_to_null(clean)
+        .groupBy("comuna", epoch_day(F.col("timestamp")).alias("dia"), "tipo_incidente")
+        .agg(
+            F.count("comuna").alias("cantidad_eventos"),
+            F.avg(F.col("votos_positivos").cast("double")).alias("avg_votos"),
+            F.avg(F.col("confiabilidad").cast("double")).alias("avg_confiabilidad"),
+        )
+    )
+
+
 def build_reports(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both reports from one clean input."""
     return report_by_commune_type(clean), report_by_day_type(clean)

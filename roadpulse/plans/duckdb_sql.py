@@ -71,6 +71,11 @@ REPORT_COMMUNE_SELECT = """SELECT NULLIF(comuna, '') AS comuna, NULLIF(tipo_inci
   avg(votos_positivos) AS avg_votos, avg(CAST(confiabilidad AS DOUBLE)) AS avg_confiabilidad
 FROM clean GROUP BY 1, 2"""
 
+REPORT_COMMUNE_DAY_SELECT = """SELECT NULLIF(comuna, '') AS comuna, "timestamp" // 86400000 AS dia, NULLIF(tipo_incidente, '') AS tipo_incidente,
+  CAST(count(NULLIF(comuna, '')) AS BIGINT) AS cantidad_eventos,
+  avg(votos_positivos) AS avg_votos, avg(CAST(confiabilidad AS DOUBLE)) AS avg_confiabilidad
+FROM clean GROUP BY 1, 2, 3"""
+
 REPORT_DAY_SELECT = """SELECT "timestamp" // 86400000 AS dia, NULLIF(tipo_incidente, '') AS tipo_incidente,
   CAST(count(NULLIF(comuna, '')) AS BIGINT) AS total_eventos, avg(votos_positivos) AS avg_votos
 FROM clean GROUP BY 1, 2"""

@@ -10,14 +10,14 @@ from roadpulse import schemas
 from roadpulse.operators import polls as P
 from roadpulse.operators.partitioning import spread_narrow_scan
 from roadpulse.plans import duckdb_sql as D
+from roadpulse.sources.polls import read_polls
 from roadpulse.sources.store import append_to_store, read_store
 from roadpulse.sources.tables import read_table
 from roadpulse.sources.workspace import ensure_checkpoint_dir, work_dir
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    polls = read_table(spark, tables_dir, "feed_polls").select(*schemas.POLLS_SCHEMA.fieldNames())
-    return spread_narrow_scan(polls)
+    return spread_narrow_scan(read_polls(spark, f"{tables_dir.rstrip('/')}/feed_polls.parquet"))
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
