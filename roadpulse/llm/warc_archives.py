@@ -3,7 +3,7 @@
 An archive opens with a skippable frame that holds its dictionary, then has one frame per
 record. A page whose payload another page repeats is written as a revisit that
 refers to it. Archives are rows with the file's bytes in ``content``, which is
-also what Spark's ``binaryFile`` source gives for ``.warc.zst`` files.
+also what Spark's ``binaryFile`` source gives for ``.warc.zst`` files (it calls ``name`` ``path``).
 """
 
 from __future__ import annotations
