@@ -9,7 +9,8 @@ chance to miss a link close to nothing, and every link is confirmed on the full
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ SECOND_POSITION = 100 / MIN_PERCENT - 1
 NODE_DOCS = 400
 #: Positions of the signature that must agree before a pair is worth confirming: over 4 deviations below the limit.
 MIN_AGREEING = 90
-#: Partners outside its component that a document is confirmed against, in each node where components meet.
+#: Partners outside its component that a document is first confirmed against, in each node where components
+#: meet. What then still lies apart is confirmed against all partners.
 CLOSEST = 8
 
 _RANDOM = np.random.default_rng(20_240_229)
@@ -114,33 +116,41 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), ids.take(pa.array(rows))], ["node", "doc_id"])
 
 
-def best_links(sketches: np.ndarray, labels: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs that hold a node's documents together: the most alike ones that connect all that can be connected.
-
-    Where documents already share labels, each one's closest partners under other labels.
-    """
+def spanning_links(sketches: np.ndarray) -> np.ndarray:
+    """Pairs of a node's documents that connect all that can be connected, by the most alike ones."""
     n, links = len(sketches), []
-    if len(np.unique(labels)) == n:
-        best, partner, left = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
-        at = 0
-        for _ in range(n - 1):
-            left[at] = False
-            alike = (sketches == sketches[at]).sum(axis=1)
-            closer = left & (alike > best)
-            best[closer], partner[closer] = alike[closer], at
-            at = int(np.where(left, best, -2).argmax())
-            if best[at] >= MIN_AGREEING:
-                links.append((int(partner[at]), at))
-        return links
-    for i in range(n):
+    best, partner, left = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
+    at = 0
+    for _ in range(n - 1):
+        left[at] = False
+        alike = (sketches == sketches[at]).sum(axis=1)
+        closer = left & (alike > best)
+        best[closer], partner[closer] = alike[closer], at
+        at = int(np.where(left, best, -2).argmax())
+        if best[at] >= MIN_AGREEING:
+            links.append((int(partner[at]), at))
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def links_between(sketches: np.ndarray, labels: np.ndarray, partners: int | None) -> np.ndarray:
+    """Pairs of a node's documents under different labels: each one's ``partners`` closest, or all that may be links."""
+    links = []
+    for i in range(len(sketches)):
         alike = np.where(labels == labels[i], 0, (sketches == sketches[i]).sum(axis=1))
-        close = np.argsort(-alike, kind="stable")[:CLOSEST]
-        links += [(i, int(j)) for j in close if alike[j] >= MIN_AGREEING]
-    return links
+        close = np.flatnonzero(alike >= MIN_AGREEING)
+        if partners is None:
+            close = close[close > i]  # the others have this pair
+        else:
+            close = close[np.argsort(-alike[close], kind="stable")[:partners]]
+        links.append(np.stack([np.full(len(close), i), close], axis=1))
+    return np.concatenate(links)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each node; rows come sorted by node and a node has few rows."""
+def _compare(find: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Candidate pairs of each node, as ``find`` gives them for its sketches and labels.
+
+    Rows come sorted by node and a node has few rows.
+    """
 
     def pairs(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] + 1)) if len(nodes) else np.zeros(1, int)
@@ -150,24 +160,26 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.stack([ids[two], ids[two + 1]], axis=1)]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
             own = slice(start, start + size)
-            if links := best_links(sketches[own], labels[own]):
-                found.append(ids[own][np.array(links)])
+            found.append(ids[own][find(sketches[own], labels[own])])
         both = np.concatenate(found)
         return pa.RecordBatch.from_arrays([pa.array(both.min(axis=1)), pa.array(both.max(axis=1))], ["a", "b"])
 
-    rest = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        read = [batch.column(i).to_numpy() for i in range(3)] + [_table(batch.column(3), np.uint8)]
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            read = [batch.column(i).to_numpy() for i in range(3)] + [_table(batch.column(3), np.uint8)]
+            if rest is not None:
+                read = [np.concatenate(x) for x in zip(rest, read, strict=True)]
+            last = int(np.argmax(read[0] == read[0][-1]))  # the last node may go on in the next batch
+            rest = [x[last:] for x in read]
+            if last:
+                yield pairs(*(x[:last] for x in read))
         if rest is not None:
-            read = [np.concatenate(x) for x in zip(rest, read, strict=True)]
-        last = int(np.argmax(read[0] == read[0][-1]))  # the last node may go on in the next batch
-        rest = [x[last:] for x in read]
-        if last:
-            yield pairs(*(x[:last] for x in read))
-    if rest is not None:
-        yield pairs(*rest)
+            yield pairs(*rest)
+
+    return compare
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,10 +225,10 @@ def _branch(signed: DataFrame) -> DataFrame:
     return nodes
 
 
-def _candidates(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+def _candidates(nodes: DataFrame, sketches: DataFrame, find: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label`` and ``sketch``."""
     rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "sketch")
-    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare, "a bigint, b bigint").distinct()
+    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(find), "a bigint, b bigint").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -243,19 +255,24 @@ def find_components(docs: DataFrame) -> DataFrame:
     searched = first.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketched, "doc_id bigint, sketch binary")
     sketches = stored(spark, searched, "sketches")
 
-    pairs = stored(spark, _candidates(nodes, sketches.withColumn("label", F.col("doc_id"))), "pairs")
+    pairs = stored(spark, _candidates(nodes, sketches.withColumn("label", F.col("doc_id")), lambda own, labels: spanning_links(own)), "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(spark, read.join(involved, "doc_id", "left_semi"), "pair-texts")
     judged = stored(spark, _confirmed(pairs, texts), "links")
     labels = stored(spark, connect(judged.where("alike").select("a", "b")), "components")
 
-    # A link may be hidden where the pairs tried instead of it failed, so nodes that still fall apart are searched again.
-    labelled = involved.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label"))
-    labelled = stored(spark, sketches.join(labelled, "doc_id"), "labelled")
-    apart = nodes.join(labelled.select("doc_id", "label"), "doc_id").groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    again = _candidates(nodes.join(apart.where("low != high"), "node", "left_semi"), labelled).join(judged, ["a", "b"], "left_anti")
-    links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(again, texts).where("alike").select("a", "b"))
-    labels = stored(spark, connect(links), "components")
+    # A link may be hidden where the pairs tried instead of it failed, so nodes that still fall apart are searched
+    # again: for the closest partners first, as these join most components, then for all that are left.
+    for partners in (CLOSEST, None):
+        labelled = involved.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label"))
+        labelled = stored(spark, sketches.join(labelled, "doc_id"), "labelled")
+        apart = nodes.join(labelled.select("doc_id", "label"), "doc_id").groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        find = partial(links_between, partners=partners)
+        again = _candidates(nodes.join(apart.where("low != high"), "node", "left_semi"), labelled, find).join(judged.select("a", "b"), ["a", "b"], "left_anti")
+        more = stored(spark, _confirmed(again, texts), "links")
+        judged = judged.union(more)
+        links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where("alike").select("a", "b"))
+        labels = stored(spark, connect(links), "components")
 
     placed = classes.join(labels, F.col("first") == F.col("node"), "left").select("high", "low", F.coalesce("component", "first").alias("component"))
     found = signed.select("doc_id", "n_shingles", "high", "low").join(placed, ["high", "low"], "left")
