@@ -34,13 +34,15 @@ SECOND_POSITION = 100 / MIN_PERCENT - 1
 NODE_DOCS = 400
 #: Positions of the signature that must agree before a pair is worth confirming: over 4 deviations below the limit.
 MIN_AGREEING = 90
+#: The same for the longer signatures that tell pairs apart where components meet.
+FINE_POSITIONS, MIN_AGREEING_FINE = 1024, 818
 #: Partners outside its component that a document is first confirmed against, in each node where components
 #: meet. What then still lies apart is confirmed against all partners.
 CLOSEST = 8
 
 _RANDOM = np.random.default_rng(20_240_229)
-_FACTORS = _RANDOM.integers(1, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = _RANDOM.integers(0, 1 << 63, POSITIONS, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(1, 1 << 63, FINE_POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_TERMS = _RANDOM.integers(0, 1 << 63, FINE_POSITIONS, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,12 +65,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(runs)
 
 
-def sign(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of the set under each of ``POSITIONS`` functions."""
-    lowest = np.full(POSITIONS, np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start : start + 4096]
-        lowest = np.minimum(lowest, ((part[None, :] * _FACTORS[:, None] + _TERMS[:, None]) >> np.uint64(32)).astype(np.uint32).min(axis=1))
+def sign(shingles: np.ndarray, positions: int = POSITIONS) -> np.ndarray:
+    """The smallest hash of the set under each of ``positions`` functions."""
+    lowest = np.full(positions, np.iinfo(np.uint32).max, np.uint32)
+    factors, terms = _FACTORS[:positions, None], _TERMS[:positions, None]
+    step = (1 << 19) // positions
+    for start in range(0, len(shingles), step):
+        part = shingles[start : start + step]
+        lowest = np.minimum(lowest, ((part[None, :] * factors + terms) >> np.uint64(32)).astype(np.uint32).min(axis=1))
     return lowest
 
 
@@ -99,7 +103,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), POSITIONS)
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
 def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,42 +136,36 @@ def spanning_links(sketches: np.ndarray) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def links_between(sketches: np.ndarray, labels: np.ndarray, sizes: np.ndarray, shared: np.ndarray, partners: int | None) -> np.ndarray:
-    """Pairs of a node's documents under different labels: each one's ``partners`` closest, or all that may be links.
-
-    ``shared`` says how many of a document's runs any other one has. Two documents can't have more
-    in common than the lower of their numbers, which rules out most pairs of copies edited apart.
-    """
+def links_between(sketches: np.ndarray, labels: np.ndarray, partners: int | None) -> np.ndarray:
+    """Pairs of a node's documents under different labels: each one's ``partners`` closest, or all that may be links."""
     links = []
     for i in range(len(sketches)):
-        common = np.minimum(shared, shared[i])
-        possible = (labels != labels[i]) & (100 * common >= MIN_PERCENT * (sizes + sizes[i] - common))
-        close = np.flatnonzero(possible)
-        alike = (sketches[close] == sketches[i]).sum(axis=1)
-        close, alike = close[alike >= MIN_AGREEING], alike[alike >= MIN_AGREEING]
+        alike = np.where(labels == labels[i], 0, (sketches == sketches[i]).sum(axis=1))
+        close = np.flatnonzero(alike >= MIN_AGREEING_FINE)
         if partners is None:
             close = close[close > i]  # the others have this pair
         else:
-            close = close[np.argsort(-alike, kind="stable")[:partners]]
+            close = close[np.argsort(-alike[close], kind="stable")[:partners]]
         links.append(np.stack([np.full(len(close), i), close], axis=1))
     return np.concatenate(links)
 
 
 def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Candidate pairs of each node, as ``find`` gives them for its sketches, labels, sizes and shared runs.
+    """Candidate pairs of each node, as ``find`` gives them for its sketches and labels.
 
     Rows come sorted by node and a node has few rows.
     """
 
-    def pairs(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, shared: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+    def pairs(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] + 1)) if len(nodes) else np.zeros(1, int)
         starts, rows = edges[:-1], np.diff(edges)
         two = starts[rows == 2]
-        two = two[((sketches[two] == sketches[two + 1]).sum(axis=1) >= MIN_AGREEING) & (labels[two] != labels[two + 1])]
+        least = MIN_AGREEING if sketches.shape[1] == POSITIONS else MIN_AGREEING_FINE
+        two = two[((sketches[two] == sketches[two + 1]).sum(axis=1) >= least) & (labels[two] != labels[two + 1])]
         found = [np.stack([ids[two], ids[two + 1]], axis=1)]
         for start, n in zip(starts[rows > 2], rows[rows > 2], strict=True):
             own = slice(start, start + n)
-            found.append(ids[own][find(sketches[own], labels[own], sizes[own], shared[own])])
+            found.append(ids[own][find(sketches[own], labels[own])])
         both = np.concatenate(found)
         return pa.RecordBatch.from_arrays([pa.array(both.min(axis=1)), pa.array(both.max(axis=1))], ["a", "b"])
 
@@ -176,7 +174,7 @@ def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBat
         for batch in batches:
             if not batch.num_rows:
                 continue
-            read = [batch.column(i).to_numpy() for i in range(5)] + [_table(batch.column(5), np.uint8)]
+            read = [batch.column(i).to_numpy() for i in range(3)] + [_table(batch.column(3), np.uint8)]
             if rest is not None:
                 read = [np.concatenate(x) for x in zip(rest, read, strict=True)]
             last = int(np.argmax(read[0] == read[0][-1]))  # the last node may go on in the next batch
@@ -233,8 +231,8 @@ def _branch(signed: DataFrame) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, sketches: DataFrame, find: Callable[..., np.ndarray]) -> DataFrame:
-    """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label``, ``size``, ``shared`` and ``sketch``."""
-    rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "size", "shared", "sketch")
+    """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label`` and ``sketch``."""
+    rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "sketch")
     return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(find), "a bigint, b bigint").distinct()
 
 
@@ -245,20 +243,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a bigint, b bigint, alike boolean")
 
 
-def _own_runs(texts: DataFrame) -> DataFrame:
-    """How many of its runs each document has alone (``doc_id``, ``own``); without those that share all."""
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = shingle_set(text.as_py()).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], ["doc_id", "run"])
-
-    each = texts.select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(runs, "doc_id bigint, run bigint")
-    alone = each.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return alone.groupBy("doc_id").agg(F.count("*").alias("own"))
-
-
 def find_components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -271,12 +255,12 @@ def find_components(docs: DataFrame) -> DataFrame:
     signed = stored(spark, read.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, high bigint, low bigint, signature binary"), "signatures")
     # Equal sets are one class, and only its first document takes part in the search.
     classes = stored(spark, signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first")), "classes")
-    first = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", F.col("n_shingles").alias("size")).dropDuplicates(["doc_id"])
+    first = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
     nodes = stored(spark, _branch(first), "small-nodes")
-    searched = first.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketched, "doc_id bigint, sketch binary, size bigint")
+    searched = first.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketched, "doc_id bigint, sketch binary")
     sketches = stored(spark, searched, "sketches")
 
-    pairs = stored(spark, _candidates(nodes, sketches.withColumns({"label": F.col("doc_id"), "shared": F.col("size")}), lambda own, *_: spanning_links(own)), "pairs")
+    pairs = stored(spark, _candidates(nodes, sketches.withColumn("label", F.col("doc_id")), lambda own, labels: spanning_links(own)), "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(spark, read.join(involved, "doc_id", "left_semi"), "pair-texts")
     judged = stored(spark, _confirmed(pairs, texts), "links")
@@ -284,16 +268,16 @@ def find_components(docs: DataFrame) -> DataFrame:
 
     # A link may be hidden where the pairs tried instead of it failed, so nodes that still fall apart are searched
     # again: for the closest partners first, as these join most components, then for all that are left.
-    shared = None
+    fine = None
     for partners in (CLOSEST, None):
         labelled = involved.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label"))
         labelled = stored(spark, labelled, "labelled")
         apart = nodes.join(labelled, "doc_id").groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         apart = stored(spark, nodes.join(apart.where("low != high"), "node", "left_semi"), "nodes-apart")
-        if shared is None:
-            shared = stored(spark, _own_runs(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")), "own-runs")
-        known = sketches.join(labelled, "doc_id").join(shared, "doc_id", "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
-        again = _candidates(apart, known, partial(links_between, partners=partners)).join(judged.select("a", "b"), ["a", "b"], "left_anti")
+        if fine is None:
+            left = texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])
+            fine = stored(spark, left.mapInArrow(_sketched_finely, "doc_id bigint, sketch binary"), "fine-sketches")
+        again = _candidates(apart, fine.join(labelled, "doc_id"), partial(links_between, partners=partners)).join(judged.select("a", "b"), ["a", "b"], "left_anti")
         more = stored(spark, _confirmed(again, texts), "links")
         judged = judged.union(more)
         links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where("alike").select("a", "b"))
@@ -311,7 +295,14 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             small = _table(batch.column(1), np.uint32).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in small], pa.binary()), batch.column(2)], ["doc_id", "sketch", "size"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in small], pa.binary())], ["doc_id", "sketch"])
+
+
+def _sketched_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte of each position of longer signatures, from the texts."""
+    for batch in batches:
+        small = [sign(shingle_set(x.as_py()), FINE_POSITIONS).astype(np.uint8).tobytes() for x in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary())], ["doc_id", "sketch"])
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
