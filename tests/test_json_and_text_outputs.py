@@ -188,12 +188,15 @@ def test_clean_tsv_lines_read_back(spark, scale, tmp_out):
 def test_report_tsv_lines(spark, scale, tmp_out):
     tables = table_dir(scale)
     lines = incidents.report_tsv_lines_job(spark, tables, tmp_out).collect()
-    by_commune = incidents.report_by_commune_type_job(spark, tables).collect()
-    by_day = incidents.report_by_day_type_job(spark, tables).collect()
-    assert sum(r["report"] == schemas.REPORT_BY_COMMUNE_TYPE for r in lines) == len(by_commune)
-    assert sum(r["report"] == schemas.REPORT_BY_DAY_TYPE for r in lines) == len(by_day)
-    for r in lines:
-        fields = r["line"].split("\t")
-        assert len(fields) == (5 if r["report"] == schemas.REPORT_BY_COMMUNE_TYPE else 4)
-        avg = fields[3]
-        assert avg == "NaN" or float(avg) == float(avg)
+    reports = {
+        schemas.REPORT_BY_COMMUNE_TYPE: incidents.report_by_commune_type_job(spark, tables).collect(),
+        schemas.REPORT_BY_DAY_TYPE: incidents.report_by_day_type_job(spark, tables).collect(),
+    }
+    text = lambda value: "" if value is None else value.replace("\t", " ") if isinstance(value, str) else f"{value:.9g}"
+    for name, rows in reports.items():
+        numbers = [i for i, value in enumerate(rows[0]) if not isinstance(value, str)]
+        written = [r["line"].split("\t") for r in lines if r["report"] == name]
+        for fields in written:
+            for i in numbers:
+                fields[i] = fields[i] and f"{float(fields[i]):.9g}"
+        assert sorted(written) == sorted([text(value) for value in row] for row in rows)
