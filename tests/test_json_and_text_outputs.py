@@ -200,3 +200,9 @@ def test_report_tsv_lines(spark, scale, tmp_out):
             for i in numbers:
                 fields[i] = fields[i] and f"{float(fields[i]):.9g}"
         assert sorted(written) == sorted([text(value) for value in row] for row in rows)
+
+
+def test_rejects_lie_next_to_the_clean_output(spark):
+    rejects = incidents.raw_alert_rejects_job(spark, table_dir("odd"))
+    folder = os.path.dirname(os.path.dirname(rejects.inputFiles()[0].removeprefix("file://")))
+    assert spark.read.text(f"{folder}/eventos_limpios").count() == incidents.clean_incidents_job(spark, table_dir("odd")).count()
