@@ -10,7 +10,6 @@ chance to miss a link close to nothing, and every link is confirmed on the full
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +35,6 @@ NODE_DOCS = 400
 MIN_AGREEING = 90
 #: The same for the longer signatures that tell pairs apart where components meet.
 FINE_POSITIONS, MIN_AGREEING_FINE = 1024, 818
-#: Partners outside its component that a document is first confirmed against, in each node where components
-#: meet. What then still lies apart is confirmed against all partners.
-CLOSEST = 8
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(1, 1 << 63, FINE_POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,37 +132,42 @@ def spanning_links(sketches: np.ndarray) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def links_between(sketches: np.ndarray, labels: np.ndarray, partners: int | None) -> np.ndarray:
-    """Pairs of a node's documents under different labels: each one's ``partners`` closest, or all that may be links."""
+def links_between(sketches: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """All pairs of a node's documents under different labels that may be links."""
     links = []
-    for i in range(len(sketches)):
-        alike = np.where(labels == labels[i], 0, (sketches == sketches[i]).sum(axis=1))
-        close = np.flatnonzero(alike >= MIN_AGREEING_FINE)
-        if partners is None:
-            close = close[close > i]  # the others have this pair
-        else:
-            close = close[np.argsort(-alike[close], kind="stable")[:partners]]
+    for i in range(len(sketches) - 1):
+        others = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
+        close = others[(sketches[others] == sketches[i]).sum(axis=1) >= MIN_AGREEING_FINE]
         links.append(np.stack([np.full(len(close), i), close], axis=1))
     return np.concatenate(links)
 
 
+def is_reported_at(node: int, one: frozenset[int], other: frozenset[int]) -> bool:
+    """Whether two documents that meet in ``node``, and in all nodes they have in common, form a pair there.
+
+    They do so in the smallest of these nodes, so that the pair comes up once however many trees bring them together.
+    """
+    return min(one & other, default=node) == node
+
+
 def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Candidate pairs of each node, as ``find`` gives them for its sketches and labels.
 
     Rows come sorted by node and a node has few rows.
     """
 
-    def pairs(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+    def pairs(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, meets: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] + 1)) if len(nodes) else np.zeros(1, int)
         starts, rows = edges[:-1], np.diff(edges)
         two = starts[rows == 2]
         least = MIN_AGREEING if sketches.shape[1] == POSITIONS else MIN_AGREEING_FINE
         two = two[((sketches[two] == sketches[two + 1]).sum(axis=1) >= least) & (labels[two] != labels[two + 1])]
-        found = [np.stack([ids[two], ids[two + 1]], axis=1)]
+        found = [np.stack([two, two + 1], axis=1)]
         for start, n in zip(starts[rows > 2], rows[rows > 2], strict=True):
             own = slice(start, start + n)
-            found.append(ids[own][find(sketches[own], labels[own])])
-        both = np.concatenate(found)
+            found.append(start + find(sketches[own], labels[own]))
+        at = np.concatenate(found)
+        both = ids[at[[is_reported_at(nodes[i], meets[i], meets[j]) for i, j in at]]] if len(at) else at
         return pa.RecordBatch.from_arrays([pa.array(both.min(axis=1)), pa.array(both.max(axis=1))], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,8 @@ def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBat
         for batch in batches:
             if not batch.num_rows:
                 continue
-            read = [batch.column(i).to_numpy() for i in range(3)] + [_table(batch.column(3), np.uint8)]
+            meets = np.array([frozenset(x) for x in batch.column(3).to_pylist()], object)
+            read = [batch.column(i).to_numpy() for i in range(3)] + [meets, _table(batch.column(4), np.uint8)]
             if rest is not None:
                 read = [np.concatenate(x) for x in zip(rest, read, strict=True)]
             last = int(np.argmax(read[0] == read[0][-1]))  # the last node may go on in the next batch
@@ -200,10 +202,10 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _branch(signed: DataFrame) -> DataFrame:
-    """``node`` and ``doc_id`` of all small nodes with at least two documents.
+    """``node`` and ``doc_id`` of all small nodes with at least two documents, and whether the document is a ``guest``.
 
     What is still large after ``ROUNDS`` consists of very similar documents. It is cut into
-    blocks, each with the same document of the node in it, which holds the blocks together.
+    blocks, and one document of the node is a guest in all other blocks, which holds them together.
     """
     spark, kind = signed.sparkSession, "node bigint, doc_id bigint"
     grown = signed.select(F.lit(None).cast("bigint").alias("node"), "doc_id", "signature").mapInArrow(_grow, kind)
@@ -212,7 +214,7 @@ def _branch(signed: DataFrame) -> DataFrame:
         grown = stored(spark, grown, "nodes")
         sizes = grown.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
         shared = stored(spark, grown.join(sizes.where("n > 1"), "node"), "shared-nodes")
-        small.append(shared.where(F.col("n") <= NODE_DOCS).select("node", "doc_id"))
+        small.append(shared.where(F.col("n") <= NODE_DOCS).select("node", "doc_id", F.lit(False).alias("guest")))
         large = shared.where(F.col("n") > NODE_DOCS)
         if large.isEmpty():
             break
@@ -220,10 +222,10 @@ def _branch(signed: DataFrame) -> DataFrame:
             grown = large.join(signed, "doc_id").select("node", "doc_id", "signature").mapInArrow(_grow, kind).distinct()
         else:
             blocks = F.ceil(F.col("n") / NODE_DOCS)
-            own = large.select(F.xxhash64("node", F.pmod(F.xxhash64("node", "doc_id"), blocks)).alias("node"), "doc_id")
-            anchor = large.select("node", "first", blocks.alias("blocks")).distinct()
-            anchor = anchor.select("node", "first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
-            small.append(own.union(anchor.select(F.xxhash64("node", "block"), "first")).distinct())
+            block = F.pmod(F.xxhash64("node", "doc_id"), blocks)
+            small.append(large.select(F.xxhash64("node", block).alias("node"), "doc_id", F.lit(False)))
+            first = large.where("doc_id = first").select("node", "doc_id", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
+            small.append(first.where("block != own").select(F.xxhash64("node", "block"), "doc_id", F.lit(True)))
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.union(more)
@@ -231,8 +233,12 @@ def _branch(signed: DataFrame) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, sketches: DataFrame, find: Callable[..., np.ndarray]) -> DataFrame:
-    """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label`` and ``sketch``."""
-    rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "sketch")
+    """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label``, ``meets`` and ``sketch``.
+
+    A pair that meets in several nodes is reported at the smallest one that both list under ``meets``, or at
+    every node where they list none in common.
+    """
+    rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "meets", "sketch")
     return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(find), "a bigint, b bigint").distinct()
 
 
@@ -260,28 +266,26 @@ def find_components(docs: DataFrame) -> DataFrame:
     searched = first.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketched, "doc_id bigint, sketch binary")
     sketches = stored(spark, searched, "sketches")
 
-    pairs = stored(spark, _candidates(nodes, sketches.withColumn("label", F.col("doc_id")), lambda own, labels: spanning_links(own)), "pairs")
+    alone = sketches.select("doc_id", F.col("doc_id").alias("label"), F.array().cast("array<bigint>").alias("meets"), "sketch")
+    pairs = stored(spark, _candidates(nodes, alone, lambda own, labels: spanning_links(own)), "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(spark, read.join(involved, "doc_id", "left_semi"), "pair-texts")
     judged = stored(spark, _confirmed(pairs, texts), "links")
     labels = stored(spark, connect(judged.where("alike").select("a", "b")), "components")
 
     # A link may be hidden where the pairs tried instead of it failed, so nodes that still fall apart are searched
-    # again: for the closest partners first, as these join most components, then for all that are left.
-    fine = None
-    for partners in (CLOSEST, None):
-        labelled = involved.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label"))
-        labelled = stored(spark, labelled, "labelled")
-        apart = nodes.join(labelled, "doc_id").groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        apart = stored(spark, nodes.join(apart.where("low != high"), "node", "left_semi"), "nodes-apart")
-        if fine is None:
-            left = texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])
-            fine = stored(spark, left.mapInArrow(_sketched_finely, "doc_id bigint, sketch binary"), "fine-sketches")
-        again = _candidates(apart, fine.join(labelled, "doc_id"), partial(links_between, partners=partners)).join(judged.select("a", "b"), ["a", "b"], "left_anti")
-        more = stored(spark, _confirmed(again, texts), "links")
-        judged = judged.union(more)
-        links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where("alike").select("a", "b"))
-        labels = stored(spark, connect(links), "components")
+    # again, for all pairs between their components.
+    labelled = involved.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label"))
+    labelled = stored(spark, labelled, "labelled")
+    apart = nodes.join(labelled, "doc_id").groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    apart = stored(spark, nodes.join(apart.where("low != high"), "node", "left_semi"), "nodes-apart")
+    meets = apart.groupBy("doc_id").agg(F.collect_set(F.when(~F.col("guest"), F.col("node"))).alias("meets"))
+    left = texts.join(meets, "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"])
+    fine = stored(spark, left.mapInArrow(_sketched_finely, "doc_id bigint, sketch binary"), "fine-sketches")
+    again = _candidates(apart, fine.join(labelled, "doc_id").join(meets, "doc_id"), links_between).join(judged.select("a", "b"), ["a", "b"], "left_anti")
+    more = stored(spark, _confirmed(again, texts), "links")
+    links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where("alike").select("a", "b"))
+    labels = stored(spark, connect(links), "components")
 
     placed = classes.join(labels, F.col("first") == F.col("node"), "left").select("high", "low", F.coalesce("component", "first").alias("component"))
     found = signed.select("doc_id", "n_shingles", "high", "low").join(placed, ["high", "low"], "left")
