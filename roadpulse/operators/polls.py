@@ -199,6 +199,67 @@ def poll_quality(polls: DataFrame) -> DataFrame:
     )
 
 
+def feed_outages(polls: DataFrame) -> DataFrame:
+    """One row per unbroken run of polls without a usable response, in the order of their fetch times.
+
+    A response is usable when its status is 200 and its body has an array under ``alerts``. Polls are
+    ordered within their hour; only one row per hour goes through a single ordered pass, which
+    carries the nearest usable polls over to the hours before and after.
+    """
+    usable = (F.col("status_code") == 200) & alerts_array(F.col("body"), F.col("_v")).isNotNull()
+    seen = (
+        with_parsed_body(polls)
+        .select("poll_id", "fetched_at", F.coalesce(usable, F.lit(False)).alias("usable"))
+        .distinct()
+        .select(F.struct("fetched_at", "poll_id").alias("at"), "usable", F.floor(F.unix_seconds("fetched_at") / 3600).alias("hour"))
+        .withColumn("ok", F.when(F.col("usable"), F.col("at")))
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    hours = seen.groupBy("hour").agg(F.min("ok").alias("first_ok"), F.max("ok").alias("last_ok")).select(
+        "hour",
+        F.last("last_ok", ignorenulls=True).over(Window.orderBy("hour").rowsBetween(*earlier)).alias("ok_before"),
+        F.last("first_ok", ignorenulls=True).over(Window.orderBy(F.desc("hour")).rowsBetween(*earlier)).alias("ok_after"),
+    )
+    hour = Window.partitionBy("hour")
+    placed = seen.select(
+        "hour", "at", "usable",
+        F.last("ok", ignorenulls=True).over(hour.orderBy("at").rowsBetween(*earlier)).alias("before"),
+        F.last("ok", ignorenulls=True).over(hour.orderBy(F.desc("at")).rowsBetween(*earlier)).alias("after"),
+    )
+    return (
+        placed.where(~F.col("usable")).join(hours, "hour")
+        .groupBy(F.coalesce("before", "ok_before").alias("last_ok"))
+        .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("polls"), F.min(F.coalesce("after", "ok_after")).alias("next_ok"))
+        .select(
+            F.col("first.poll_id").alias("first_poll_id"),
+            "polls",
+            F.col("first.fetched_at").alias("started_at"),
+            F.col("last_ok.fetched_at").alias("last_ok_at"),
+            F.col("next_ok.fetched_at").alias("next_ok_at"),
+        )
+    )
+
+
+def lookup_latency(store: DataFrame, polls: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per stored alert, the time from the poll that first saw it to the first lookup from then on.
+
+    A much requested id is reduced to its different milliseconds first. Those of the poll's own minute are
+    compared one by one, and of every later minute only the earliest is.
+    """
+    fetched = polls.select("poll_id", F.unix_millis("fetched_at").alias("fetched_ms")).distinct()
+    minute = F.floor(F.col("ts_ms") / 60_000).alias("minute")
+    alerts = store.select("uuid", "poll_id").join(fetched, "poll_id", "left")
+    since = alerts.where("fetched_ms is not null").select("uuid", "fetched_ms", F.floor(F.col("fetched_ms") / 60_000).alias("poll_minute"))
+    moments = requests.select("uuid", "ts_ms", minute).distinct()
+    own = moments.join(since.withColumnRenamed("poll_minute", "minute"), ["uuid", "minute"]).where("ts_ms >= fetched_ms").select("uuid", "ts_ms")
+    minutes = requests.groupBy("uuid", minute).agg(F.min("ts_ms").alias("ts_ms"))
+    later = minutes.join(since, "uuid").where("minute > poll_minute").select("uuid", "ts_ms")
+    first = own.union(later).groupBy("uuid").agg(F.min("ts_ms").alias("first_lookup_ms"))
+    return alerts.join(first, "uuid", "left").select(
+        "uuid", "poll_id", "fetched_ms", "first_lookup_ms", (F.col("first_lookup_ms") - F.col("fetched_ms")).alias("latency_ms")
+    )
+
+
 def dropped_alert_versions(polls: DataFrame) -> DataFrame:
     """Per id seen more than once: occurrences, polls, first and last poll,
     distinct versions (as canonical JSON) and versions dropped by the

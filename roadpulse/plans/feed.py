@@ -10,7 +10,7 @@ from roadpulse import schemas
 from roadpulse.operators import polls as P
 from roadpulse.operators.partitioning import spread_narrow_scan
 from roadpulse.plans import duckdb_sql as D
-from roadpulse.sources.polls import read_polls
+from roadpulse.sources.polls import read_polls, write_polls_json
 from roadpulse.sources.store import append_to_store, read_store
 from roadpulse.sources.tables import read_table
 from roadpulse.sources.workspace import ensure_checkpoint_dir, work_dir
@@ -126,6 +126,24 @@ def dropped_alert_versions_job(spark: SparkSession, tables_dir: str) -> DataFram
     return P.dropped_alert_versions(_polls(spark, tables_dir))
 
 
+def feed_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch in which the collector got no usable response."""
+    return P.feed_outages(_polls(spark, tables_dir))
+
+
+def lookup_latency_by_poll_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after the poll that first saw it each stored alert was first looked up on the live map."""
+    polls = read_polls(spark, f"{tables_dir.rstrip('/')}/feed_polls.parquet")
+    return P.lookup_latency(_store(spark, tables_dir), polls, read_table(spark, tables_dir, "live_requests"))
+
+
+def read_landed_polls_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land all responses as JSON lines in ``out_dir`` and read them back by their declared types."""
+    path = out_dir or work_dir(spark, "landed-polls")
+    write_polls_json(read_polls(spark, f"{tables_dir.rstrip('/')}/feed_polls.parquet"), path)
+    return read_polls(spark, path, "json")
+
+
 # What the jobs above return, stated in DuckDB SQL over feed_polls and alert_store.
 INGEST_POLLS_SQL = D.ingest_counts_sql(None)
 
@@ -167,3 +185,26 @@ SELECT status_code, CAST(count(*) AS BIGINT) AS polls, CAST(sum(copies) - count(
   CAST(sum(no_body) AS BIGINT) AS no_body, CAST(sum(unreadable) AS BIGINT) AS unreadable,
   CAST(sum(no_alerts) AS BIGINT) AS no_alerts, CAST(sum(elements) AS BIGINT) AS elements, CAST(sum(bad_uuid) AS BIGINT) AS bad_uuid
 FROM f GROUP BY status_code"""
+
+FEED_OUTAGES_SQL = """WITH d AS (
+  SELECT poll_id, any_value(fetched_at) AS fetched_at, any_value(status_code) AS status_code, any_value(body) AS body
+  FROM feed_polls GROUP BY poll_id
+), u AS (
+  SELECT poll_id, fetched_at, COALESCE(status_code = 200 AND
+    json_type(CASE WHEN json_valid(body) THEN body END, '$.alerts') = 'ARRAY', false) AS usable FROM d
+), r AS (
+  SELECT *, count(*) FILTER (WHERE usable) OVER (ORDER BY fetched_at, poll_id) AS run,
+    lag(fetched_at) OVER (ORDER BY fetched_at, poll_id) AS before, lead(fetched_at) OVER (ORDER BY fetched_at, poll_id) AS after
+  FROM u
+)
+SELECT arg_min(poll_id, (fetched_at, poll_id)) AS first_poll_id, count(*) AS polls, min(fetched_at) AS started_at,
+  min(before) AS last_ok_at, CASE WHEN count(after) = count(*) THEN max(after) END AS next_ok_at
+FROM r WHERE NOT usable GROUP BY run"""
+
+LOOKUP_LATENCY_BY_POLL_SQL = """WITH p AS (SELECT poll_id, epoch_us(any_value(fetched_at)) // 1000 AS fetched_ms FROM feed_polls GROUP BY poll_id),
+s AS (SELECT a.uuid, a.poll_id, p.fetched_ms FROM alert_store a LEFT JOIN p USING (poll_id))
+SELECT s.uuid, s.poll_id, s.fetched_ms, min(r.ts_ms) AS first_lookup_ms, min(r.ts_ms) - s.fetched_ms AS latency_ms
+FROM s LEFT JOIN live_requests r ON r.uuid = s.uuid AND r.ts_ms >= s.fetched_ms
+GROUP BY s.uuid, s.poll_id, s.fetched_ms"""
+
+LANDED_POLLS_SQL = "SELECT poll_id, fetched_at, status_code, body FROM feed_polls"

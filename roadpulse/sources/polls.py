@@ -9,6 +9,15 @@ from roadpulse import schemas
 from roadpulse.session import apply_job_settings
 
 
+#: How landed JSON lines spell fetch times: with their offset, and up to microseconds.
+TIMES = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
+
+
+def write_polls_json(polls: DataFrame, path: str) -> None:
+    """Write responses as a new folder of JSON-lines files, one object per response with its body as a string."""
+    polls.select(*schemas.POLLS_SCHEMA.fieldNames()).write.json(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+
 def read_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed responses with the declared schema (JSON lines or Parquet).
 
@@ -17,5 +26,5 @@ def read_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     apply_job_settings(spark)
     reader = spark.read.schema(schemas.POLLS_SCHEMA)
     if fmt == "json":
-        return reader.json(path, mode="PERMISSIVE")
+        return reader.json(path, mode="PERMISSIVE", timestampFormat=TIMES)
     return reader.format(fmt).load(path).select(*schemas.POLLS_SCHEMA.fieldNames())

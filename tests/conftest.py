@@ -18,7 +18,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLES = ("feed_polls", "raw_alerts", "alert_store", "lookup_requests")
+TABLES = ("feed_polls", "raw_alerts", "alert_store", "lookup_requests", "live_requests")
 
 
 def data_root() -> str:

@@ -3,14 +3,17 @@ feed polls into a store with a cap, and cache labels of a request log."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators import cleaning, lookup, reports
+from roadpulse.operators.polls import feed_outages
 from roadpulse.plans.feed import ingest
 from roadpulse.plans.incidents import run_reports_via_clean_folder
+from roadpulse.sources.polls import read_polls, write_polls_json
 from roadpulse.sources.store import append_to_store, read_store
 from roadpulse.sources.tsv import read_raw_tsv
 from tests.conftest import normalized
@@ -222,3 +225,21 @@ def test_poll_bodies_count_as_one_json_value_or_unreadable(spark):
     assert got == normalized(duck.sql(POLL_QUALITY_SQL).fetchall())
     uuids = sorted(r.uuid for r in P.explode_alerts(df).collect())
     assert uuids == ["", "a", "b", "f", "g"]
+
+
+def test_outages_across_hours_and_cut_off_bodies(spark, tmp_out):
+    """Responses made up for the test: an outage over three hours, one at the end, a late landing and a cut-off body."""
+    at = lambda hour, minute: datetime.datetime(2025, 3, 10, hour, minute, 0, 123456, tzinfo=datetime.timezone.utc)
+    good = '{"alerts":[]}'
+    rows = [
+        (1, at(0, 5), 200, good), (2, at(0, 50), 500, good), (4, at(1, 10), 200, '{"alerts":[{"uuid":"a'), (4, at(1, 10), 200, '{"alerts":[{"uuid":"a'),
+        (3, at(2, 1), 503, None), (5, at(2, 30), 200, good), (6, at(5, 0), 200, "línea 1\n\"2\" 😀"),
+    ]
+    polls = spark.createDataFrame(rows, schemas.POLLS_SCHEMA)
+    write_polls_json(polls, f"{tmp_out}/landed")
+    landed = read_polls(spark, f"{tmp_out}/landed", "json")
+    assert sorted(landed.collect(), key=str) == sorted(polls.collect(), key=str)
+    seconds = [F.unix_millis(c).alias(c) for c in ("started_at", "last_ok_at", "next_ok_at")]
+    ms = lambda *when: int(at(*when).timestamp() * 1000)
+    got = {tuple(r) for r in feed_outages(landed).select("first_poll_id", "polls", *seconds).collect()}
+    assert got == {(2, 3, ms(0, 50), ms(0, 5), ms(2, 30)), (6, 1, ms(5, 0), ms(2, 30), None)}
