@@ -24,6 +24,9 @@ from roadpulse.llm.repeated_lines import remove_repeats
 from roadpulse.llm.rows import stored
 from roadpulse.sources.tables import read_table
 
+#: Near-duplicates share at least this much of their five-word runs, in percent of the union.
+NEAR_PERCENT = 80
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
@@ -37,7 +40,7 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return keep_one_of_each(docs)
+    return keep_one_of_each(docs, NEAR_PERCENT)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,19 +22,17 @@ from roadpulse.llm.rows import stored, whole_row
 from roadpulse.sources.tables import read_table
 
 RUN_WORDS = 5
-#: Documents are linked from this similarity on, in percent of the union.
+#: Documents are linked from this similarity on, in percent of the union, unless a caller asks for another one.
 MIN_PERCENT = 85
 TREES = 12
 POSITIONS = 128
 #: Levels that are grown at once before nodes are counted, and how often large nodes branch on.
 LEVELS, ROUNDS = 3, 3
-#: A node chooses a second position this often, so that a pair at the limit meets in one child on average.
-SECOND_POSITION = 100 / MIN_PERCENT - 1
 NODE_DOCS = 400
-#: Positions of the signature that must agree before a pair is worth confirming: over 4 deviations below the limit.
-MIN_AGREEING = 90
-#: The same for the longer signatures that tell pairs apart where components meet.
-FINE_POSITIONS, MIN_AGREEING_FINE = 1024, 818
+#: Length of the signatures that tell pairs apart where components meet.
+FINE_POSITIONS = 1024
+#: A pair is worth confirming if its signatures agree at no fewer positions than this many deviations below the limit.
+DEVIATIONS = 4.58
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(1, 1 << 63, FINE_POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -42,6 +40,17 @@ _TERMS = _RANDOM.integers(0, 1 << 63, FINE_POSITIONS, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def second_position(min_percent: int) -> float:
+    """How often a node chooses a second position, so that a pair at the limit meets in one child on average."""
+    return 100 / min_percent - 1
+
+
+def min_agreeing(positions: int, min_percent: int) -> int:
+    """Positions of a signature that must agree before a pair is worth confirming."""
+    limit = min_percent / 100
+    return int(positions * limit - DEVIATIONS * (positions * limit * (1 - limit)) ** 0.5)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -72,12 +81,12 @@ def sign(shingles: np.ndarray, positions: int = POSITIONS) -> np.ndarray:
     return lowest
 
 
-def descend(nodes: np.ndarray, signatures: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+def descend(nodes: np.ndarray, signatures: np.ndarray, levels: int, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes that documents reach some levels below ``nodes``, and the row of the document of each."""
     rows = np.arange(len(nodes))
     for _ in range(levels):
         draw = _mixed(nodes)
-        second = (draw >> np.uint64(32)).astype(np.float64) < SECOND_POSITION * 2**32
+        second = (draw >> np.uint64(32)).astype(np.float64) < second_position(min_percent) * 2**32
         chosen = [(nodes, rows, draw % np.uint64(POSITIONS)), (nodes[second], rows[second], _mixed(draw[second]) % np.uint64(POSITIONS))]
         nodes = np.concatenate([_mixed(n * _MIX + (signatures[r, p].astype(np.uint64) << np.uint64(8)) + p) for n, r, p in chosen])
         rows = np.concatenate([r for _, r, _ in chosen])
@@ -102,21 +111,25 @@ def _table(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grow(min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Nodes below those in the first column; where that is null, below the roots of all trees."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        signatures, ids = _table(batch.column(2), np.uint32), batch.column(1)
-        if batch.column(0).null_count:
-            grown = [descend(np.full(len(ids), _mixed(np.array([t + 1], np.uint64))[0]), signatures, LEVELS) for t in range(TREES)]
-        else:
-            grown = [descend(batch.column(0).to_numpy().view(np.uint64), signatures, LEVELS)]
-        for nodes, rows in grown:
-            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), ids.take(pa.array(rows))], ["node", "doc_id"])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            signatures, ids = _table(batch.column(2), np.uint32), batch.column(1)
+            if batch.column(0).null_count:
+                roots = [np.full(len(ids), _mixed(np.array([t + 1], np.uint64))[0]) for t in range(TREES)]
+            else:
+                roots = [batch.column(0).to_numpy().view(np.uint64)]
+            for nodes, rows in (descend(x, signatures, LEVELS, min_percent) for x in roots):
+                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), ids.take(pa.array(rows))], ["node", "doc_id"])
+
+    return grow
 
 
-def spanning_links(sketches: np.ndarray) -> np.ndarray:
+def spanning_links(sketches: np.ndarray, least: int) -> np.ndarray:
     """Pairs of a node's documents that connect all that can be connected, by the most alike ones."""
     n, links = len(sketches), []
     best, partner, left = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
@@ -127,17 +140,17 @@ def spanning_links(sketches: np.ndarray) -> np.ndarray:
         closer = left & (alike > best)
         best[closer], partner[closer] = alike[closer], at
         at = int(np.where(left, best, -2).argmax())
-        if best[at] >= MIN_AGREEING:
+        if best[at] >= least:
             links.append((int(partner[at]), at))
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def links_between(sketches: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def links_between(sketches: np.ndarray, labels: np.ndarray, least: int) -> np.ndarray:
     """All pairs of a node's documents under different labels that may be links."""
     links = []
     for i in range(len(sketches) - 1):
         others = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
-        close = others[(sketches[others] == sketches[i]).sum(axis=1) >= MIN_AGREEING_FINE]
+        close = others[(sketches[others] == sketches[i]).sum(axis=1) >= least]
         links.append(np.stack([np.full(len(close), i), close], axis=1))
     return np.concatenate(links)
 
@@ -150,8 +163,8 @@ def is_reported_at(node: int, one: frozenset[int], other: frozenset[int]) -> boo
     return min(one & other, default=node) == node
 
 
-def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Candidate pairs of each node, as ``find`` gives them for its sketches and labels.
+def _compare(find: Callable[..., np.ndarray], min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Candidate pairs of each node, as ``find`` gives them for its sketches, labels and the positions that must agree.
 
     Rows come sorted by node and a node has few rows.
     """
@@ -160,12 +173,12 @@ def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBat
         edges = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] + 1)) if len(nodes) else np.zeros(1, int)
         starts, rows = edges[:-1], np.diff(edges)
         two = starts[rows == 2]
-        least = MIN_AGREEING if sketches.shape[1] == POSITIONS else MIN_AGREEING_FINE
+        least = min_agreeing(sketches.shape[1], min_percent)
         two = two[((sketches[two] == sketches[two + 1]).sum(axis=1) >= least) & (labels[two] != labels[two + 1])]
         found = [np.stack([two, two + 1], axis=1)]
         for start, n in zip(starts[rows > 2], rows[rows > 2], strict=True):
             own = slice(start, start + n)
-            found.append(start + find(sketches[own], labels[own]))
+            found.append(start + find(sketches[own], labels[own], least))
         at = np.concatenate(found)
         both = ids[at[[is_reported_at(nodes[i], meets[i], meets[j]) for i, j in at]]] if len(at) else at
         return pa.RecordBatch.from_arrays([pa.array(both.min(axis=1)), pa.array(both.max(axis=1))], ["a", "b"])
@@ -189,26 +202,29 @@ def _compare(find: Callable[..., np.ndarray]) -> Callable[[Iterator[pa.RecordBat
     return compare
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        alike, last, y = [], None, None
-        for one, b, other in zip(batch.column(2), batch.column(1).to_pylist(), batch.column(3), strict=True):
-            if b != last:  # pairs come sorted by b
-                last, y = b, shingle_set(other.as_py())
-            x = shingle_set(one.as_py())
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            alike.append(100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.bool_())], ["a", "b", "alike"])
+def _confirm(min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike, last, y = [], None, None
+            for one, b, other in zip(batch.column(2), batch.column(1).to_pylist(), batch.column(3), strict=True):
+                if b != last:  # pairs come sorted by b
+                    last, y = b, shingle_set(other.as_py())
+                x = shingle_set(one.as_py())
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                alike.append(100 * shared >= min_percent * (len(x) + len(y) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.bool_())], ["a", "b", "alike"])
+
+    return confirm
 
 
-def _branch(signed: DataFrame) -> DataFrame:
+def _branch(signed: DataFrame, min_percent: int) -> DataFrame:
     """``node`` and ``doc_id`` of all small nodes with at least two documents, and whether the document is a ``guest``.
 
     What is still large after ``ROUNDS`` consists of very similar documents. It is cut into
     blocks, and one document of the node is a guest in all other blocks, which holds them together.
     """
     spark, kind = signed.sparkSession, "node bigint, doc_id bigint"
-    grown = signed.select(F.lit(None).cast("bigint").alias("node"), "doc_id", "signature").mapInArrow(_grow, kind)
+    grown = signed.select(F.lit(None).cast("bigint").alias("node"), "doc_id", "signature").mapInArrow(_grow(min_percent), kind)
     small = []
     for turn in range(ROUNDS):
         grown = stored(spark, grown, "nodes")
@@ -219,7 +235,7 @@ def _branch(signed: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         if turn < ROUNDS - 1:
-            grown = large.join(signed, "doc_id").select("node", "doc_id", "signature").mapInArrow(_grow, kind).distinct()
+            grown = large.join(signed, "doc_id").select("node", "doc_id", "signature").mapInArrow(_grow(min_percent), kind).distinct()
         else:
             blocks = F.ceil(F.col("n") / NODE_DOCS)
             block = F.pmod(F.xxhash64("node", "doc_id"), blocks)
@@ -232,26 +248,27 @@ def _branch(signed: DataFrame) -> DataFrame:
     return nodes
 
 
-def _candidates(nodes: DataFrame, sketches: DataFrame, find: Callable[..., np.ndarray]) -> DataFrame:
+def _candidates(nodes: DataFrame, sketches: DataFrame, find: Callable[..., np.ndarray], min_percent: int) -> DataFrame:
     """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label``, ``meets`` and ``sketch``.
 
     A pair that meets in several nodes is reported at the smallest one that both list under ``meets``, or at
     every node where they list none in common.
     """
     rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "meets", "sketch")
-    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(find), "a bigint, b bigint").distinct()
+    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(find, min_percent), "a bigint, b bigint").distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """``a``, ``b`` and whether they are ``alike``, judged on the full sets."""
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a bigint, b bigint, alike boolean")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(min_percent), "a bigint, b bigint, alike boolean")
 
 
-def find_components(docs: DataFrame) -> DataFrame:
+def find_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
+    Documents are linked if their sets share at least ``min_percent`` of their union.
     ``component_id`` is the smallest id that links lead to, and the document with that id is kept. Texts
     without words and rows without an id are linked with nothing and kept. Rows that share an id
     count as one document.
@@ -262,15 +279,15 @@ def find_components(docs: DataFrame) -> DataFrame:
     # Equal sets are one class, and only its first document takes part in the search.
     classes = stored(spark, signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first")), "classes")
     first = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
-    nodes = stored(spark, _branch(first), "small-nodes")
+    nodes = stored(spark, _branch(first, min_percent), "small-nodes")
     searched = first.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketched, "doc_id bigint, sketch binary")
     sketches = stored(spark, searched, "sketches")
 
     alone = sketches.select("doc_id", F.col("doc_id").alias("label"), F.array().cast("array<bigint>").alias("meets"), "sketch")
-    pairs = stored(spark, _candidates(nodes, alone, lambda own, labels: spanning_links(own)), "pairs")
+    pairs = stored(spark, _candidates(nodes, alone, lambda own, labels, least: spanning_links(own, least), min_percent), "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(spark, read.join(involved, "doc_id", "left_semi"), "pair-texts")
-    judged = stored(spark, _confirmed(pairs, texts), "links")
+    judged = stored(spark, _confirmed(pairs, texts, min_percent), "links")
     labels = stored(spark, connect(judged.where("alike").select("a", "b")), "components")
 
     # A link may be hidden where the pairs tried instead of it failed, so nodes that still fall apart are searched
@@ -282,8 +299,8 @@ def find_components(docs: DataFrame) -> DataFrame:
     meets = apart.groupBy("doc_id").agg(F.collect_set(F.when(~F.col("guest"), F.col("node"))).alias("meets"))
     left = texts.join(meets, "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"])
     fine = stored(spark, left.mapInArrow(_sketched_finely, "doc_id bigint, sketch binary"), "fine-sketches")
-    again = _candidates(apart, fine.join(labelled, "doc_id").join(meets, "doc_id"), links_between).join(judged.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(spark, _confirmed(again, texts), "links")
+    again = _candidates(apart, fine.join(labelled, "doc_id").join(meets, "doc_id"), links_between, min_percent).join(judged.select("a", "b"), ["a", "b"], "left_anti")
+    more = stored(spark, _confirmed(again, texts, min_percent), "links")
     links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where("alike").select("a", "b"))
     labels = stored(spark, connect(links), "components")
 
@@ -309,9 +326,9 @@ def _sketched_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary())], ["doc_id", "sketch"])
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` without those whose component keeps another document."""
-    dropped = find_components(docs).where("not kept").select(F.col("doc_id").alias("at")).distinct()
+    dropped = find_components(docs, min_percent).where("not kept").select(F.col("doc_id").alias("at")).distinct()
     return docs.select(whole_row(docs).alias("row")).join(dropped, F.col("row.doc_id").cast("bigint") == F.col("at"), "left_anti").select("row.*")
 
 

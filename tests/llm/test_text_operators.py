@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadpulse.llm import (
     exact_copies,
     license_notices,
@@ -87,7 +88,21 @@ def test_repeated_lines_match_brute_force(spark):
     assert odd[1] is None and odd[4] == "one" and 5 not in odd and odd[3] == " \n\t "
 
 
-def test_near_duplicates_match_brute_force(spark):
+def components_by_hand(texts, percent):
+    sets = {}
+    for doc_id, text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    lowest = {d: d for d in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    while any(lowest[a] != lowest[b] for a, b in links):
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return {d: (len(sets[d]), lowest[d], lowest[d] == d) for d in sets}
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_brute_force(spark, percent):
     rng, texts = random.Random(4), []
     for _ in range(25):
         base = [f"w{rng.randrange(3000)}" for _ in range(rng.randint(60, 250))]
@@ -97,17 +112,15 @@ def test_near_duplicates_match_brute_force(spark):
                 words[rng.randrange(len(words))] = f"w{rng.randrange(3000)}"
             texts.append((100 + len(texts), " ".join(words)))
     texts += ODD
-    sets = {}
-    for doc_id, text in texts:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-    lowest = {d: d for d in sets}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    while any(lowest[a] != lowest[b] for a, b in links):
-        for a, b in links:
-            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
-    got = {r.doc_id: r for r in near_duplicates.find_components(table(spark, texts)).collect()}
-    assert {d: (r.n_shingles, r.component_id, r.kept) for d, r in got.items()} == {d: (len(sets[d]), lowest[d], lowest[d] == d) for d in sets}
+    got = {r.doc_id: r for r in near_duplicates.find_components(table(spark, texts), percent).collect()}
+    assert {d: (r.n_shingles, r.component_id, r.kept) for d, r in got.items()} == components_by_hand(texts, percent)
+
+
+def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = words[:30] + ["x"] + words[31:70] + ["y"] + words[71:]  # 90 of 110 runs are shared
+    kept = corpus_pipeline.near_duplicates(spark, table(spark, [(1, " ".join(words)), (2, " ".join(changed))]), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
 
 
 def test_personal_data_spans_match_plain_patterns(spark):
