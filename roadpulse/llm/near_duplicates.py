@@ -29,6 +29,8 @@ POSITIONS = 128
 #: Levels that are grown at once before nodes are counted, and how often large nodes branch on.
 LEVELS, ROUNDS = 3, 3
 NODE_DOCS = 400
+#: About so many documents of a node that stays large are compared with all of its blocks at first.
+GUESTS = 16
 #: Length of the signatures that tell pairs apart where components meet.
 FINE_POSITIONS = 1024
 #: A pair is worth confirming if its signatures agree at no fewer positions than this many deviations below the limit.
@@ -145,11 +147,11 @@ def spanning_links(sketches: np.ndarray, least: int) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def links_between(sketches: np.ndarray, labels: np.ndarray, least: int) -> np.ndarray:
-    """All pairs of a node's documents under different labels that may be links."""
-    links = []
+def links_between(sketches: np.ndarray, labels: np.ndarray, blocks: np.ndarray, least: int) -> np.ndarray:
+    """All pairs of documents under different labels that may be links; where two blocks meet, only pairs across them."""
+    links, across = [], blocks.min() != blocks.max()
     for i in range(len(sketches) - 1):
-        others = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
+        others = np.flatnonzero((labels[i + 1 :] != labels[i]) & (~across | (blocks[i + 1 :] != blocks[i]))) + i + 1
         close = others[(sketches[others] == sketches[i]).sum(axis=1) >= least]
         links.append(np.stack([np.full(len(close), i), close], axis=1))
     return np.concatenate(links)
@@ -164,13 +166,13 @@ def is_reported_at(node: int, one: frozenset[int], other: frozenset[int]) -> boo
 
 
 def _compare(find: Callable[..., np.ndarray], min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Candidate pairs of each node, as ``find`` gives them for its sketches, labels and the positions that must agree.
+    """Candidate pairs of each node, as ``find`` gives them for its sketches, labels, blocks and the positions that must agree.
 
-    Rows come sorted by node and a node has few rows.
+    Rows come sorted by the place where documents are compared, which is a node or two blocks of one, and a place has few rows.
     """
 
-    def pairs(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, meets: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
-        edges = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] + 1)) if len(nodes) else np.zeros(1, int)
+    def pairs(places: np.ndarray, ids: np.ndarray, labels: np.ndarray, nodes: np.ndarray, blocks: np.ndarray, meets: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+        edges = np.flatnonzero(np.diff(places, prepend=places[0] - 1, append=places[-1] + 1)) if len(places) else np.zeros(1, int)
         starts, rows = edges[:-1], np.diff(edges)
         two = starts[rows == 2]
         least = min_agreeing(sketches.shape[1], min_percent)
@@ -178,7 +180,7 @@ def _compare(find: Callable[..., np.ndarray], min_percent: int) -> Callable[[Ite
         found = [np.stack([two, two + 1], axis=1)]
         for start, n in zip(starts[rows > 2], rows[rows > 2], strict=True):
             own = slice(start, start + n)
-            found.append(start + find(sketches[own], labels[own], least))
+            found.append(start + find(sketches[own], labels[own], blocks[own], least))
         at = np.concatenate(found)
         both = ids[at[[is_reported_at(nodes[i], meets[i], meets[j]) for i, j in at]]] if len(at) else at
         return pa.RecordBatch.from_arrays([pa.array(both.min(axis=1)), pa.array(both.max(axis=1))], ["a", "b"])
@@ -188,11 +190,11 @@ def _compare(find: Callable[..., np.ndarray], min_percent: int) -> Callable[[Ite
         for batch in batches:
             if not batch.num_rows:
                 continue
-            meets = np.array([frozenset(x) for x in batch.column(3).to_pylist()], object)
-            read = [batch.column(i).to_numpy() for i in range(3)] + [meets, _table(batch.column(4), np.uint8)]
+            meets = np.array([frozenset(x) for x in batch.column(5).to_pylist()], object)
+            read = [batch.column(i).to_numpy() for i in range(5)] + [meets, _table(batch.column(6), np.uint8)]
             if rest is not None:
                 read = [np.concatenate(x) for x in zip(rest, read, strict=True)]
-            last = int(np.argmax(read[0] == read[0][-1]))  # the last node may go on in the next batch
+            last = int(np.argmax(read[0] == read[0][-1]))  # the last place may go on in the next batch
             rest = [x[last:] for x in read]
             if last:
                 yield pairs(*(x[:last] for x in read))
@@ -218,19 +220,20 @@ def _confirm(min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def _branch(signed: DataFrame, min_percent: int) -> DataFrame:
-    """``node`` and ``doc_id`` of all small nodes with at least two documents, and whether the document is a ``guest``.
+    """``place``, ``doc_id``, ``node`` and whether the document is a ``guest``, for all nodes with at least two documents.
 
-    What is still large after ``ROUNDS`` consists of very similar documents. It is cut into
-    blocks, and one document of the node is a guest in all other blocks, which holds them together.
+    A small node is one place. What is still large after ``ROUNDS`` consists of similar documents, and to branch on
+    would lose more pairs at the limit. It is cut into blocks, each a place of its own, and a few documents are guests
+    in all other blocks, which holds most of a large group together. Pairs across blocks are left to ``_places``.
     """
     spark, kind = signed.sparkSession, "node bigint, doc_id bigint"
     grown = signed.select(F.lit(None).cast("bigint").alias("node"), "doc_id", "signature").mapInArrow(_grow(min_percent), kind)
     small = []
     for turn in range(ROUNDS):
         grown = stored(spark, grown, "nodes")
-        sizes = grown.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        sizes = grown.groupBy("node").agg(F.count("*").alias("n"))
         shared = stored(spark, grown.join(sizes.where("n > 1"), "node"), "shared-nodes")
-        small.append(shared.where(F.col("n") <= NODE_DOCS).select("node", "doc_id", F.lit(False).alias("guest")))
+        small.append(shared.where(F.col("n") <= NODE_DOCS).select(F.col("node").alias("place"), "doc_id", "node", F.lit(False).alias("guest")))
         large = shared.where(F.col("n") > NODE_DOCS)
         if large.isEmpty():
             break
@@ -239,23 +242,45 @@ def _branch(signed: DataFrame, min_percent: int) -> DataFrame:
         else:
             blocks = F.ceil(F.col("n") / NODE_DOCS)
             block = F.pmod(F.xxhash64("node", "doc_id"), blocks)
-            small.append(large.select(F.xxhash64("node", block).alias("node"), "doc_id", F.lit(False)))
-            first = large.where("doc_id = first").select("node", "doc_id", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
-            small.append(first.where("block != own").select(F.xxhash64("node", "block"), "doc_id", F.lit(True)))
+            small.append(large.select(F.xxhash64("node", block), "doc_id", "node", F.lit(False)))
+            guests = large.where(F.pmod(F.xxhash64("doc_id", "node"), F.col("n")) < GUESTS)
+            guests = guests.select("node", "doc_id", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
+            small.append(guests.where("block != own").select(F.xxhash64("node", "block"), "doc_id", "node", F.lit(True)))
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.union(more)
     return nodes
 
 
-def _candidates(nodes: DataFrame, sketches: DataFrame, find: Callable[..., np.ndarray], min_percent: int) -> DataFrame:
-    """Pairs worth confirming; ``sketches`` has ``doc_id``, ``label``, ``meets`` and ``sketch``.
+def _places(nodes: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``place``, ``doc_id``, ``node`` and ``block``, such that all pairs of a node's documents under different labels meet.
+
+    Nodes under one label are left out. In a large node, each block meets each other one in a place of its own. Documents
+    under the most common label have their own blocks, and these needn't meet each other.
+    """
+    rows = nodes.where("not guest").select("node", "doc_id").join(labelled, "doc_id")
+    sizes = rows.groupBy("node", "label").agg(F.count("*").alias("n")).groupBy("node")
+    sizes = sizes.agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("most")).where("most.n < n")
+    large, common = F.col("n") > NODE_DOCS, F.col("most.n")
+    sizes = sizes.select(
+        "node", F.when(large, F.col("most.label")).alias("common"), F.when(large, F.ceil((F.col("n") - common) / NODE_DOCS)).otherwise(1).alias("rest"),
+        F.when(large, F.ceil(common / NODE_DOCS)).otherwise(0).alias("more"),
+    )
+    at = lambda blocks: F.pmod(F.xxhash64("doc_id", "node"), F.greatest(F.col(blocks), F.lit(1)))
+    placed = rows.join(sizes, "node").withColumn("block", F.when(F.col("label") == F.col("common"), F.col("rest") + at("more")).otherwise(at("rest")))
+    others = F.when(F.col("block") < F.col("rest"), F.col("rest") + F.col("more")).otherwise(F.col("rest"))
+    met = placed.select("node", "doc_id", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("other"))
+    return met.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("place"), "doc_id", "node", "block")
+
+
+def _candidates(places: DataFrame, sketches: DataFrame, find: Callable[..., np.ndarray], min_percent: int) -> DataFrame:
+    """Pairs worth confirming among documents with the same ``place``; ``sketches`` has ``doc_id``, ``label``, ``meets`` and ``sketch``.
 
     A pair that meets in several nodes is reported at the smallest one that both list under ``meets``, or at
     every node where they list none in common.
     """
-    rows = nodes.join(sketches, "doc_id").select("node", "doc_id", "label", "meets", "sketch")
-    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(find, min_percent), "a bigint, b bigint").distinct()
+    rows = places.join(sketches, "doc_id").select("place", "doc_id", "label", "node", "block", "meets", "sketch")
+    return rows.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(_compare(find, min_percent), "a bigint, b bigint").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
@@ -284,8 +309,9 @@ def find_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     sketches = stored(spark, searched, "sketches")
 
     alone = sketches.select("doc_id", F.col("doc_id").alias("label"), F.array().cast("array<bigint>").alias("meets"), "sketch")
-    pairs = stored(spark, _candidates(nodes, alone, lambda own, labels, least: spanning_links(own, least), min_percent), "pairs")
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    pairs = stored(spark, _candidates(nodes.withColumn("block", F.lit(0).cast("bigint")), alone, lambda own, labels, blocks, least: spanning_links(own, least), min_percent), "pairs")
+    # Documents of nodes in blocks may have their only links in other blocks.
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(nodes.where("place != node").select("doc_id")).distinct()
     texts = stored(spark, read.join(involved, "doc_id", "left_semi"), "pair-texts")
     judged = stored(spark, _confirmed(pairs, texts, min_percent), "links")
     labels = stored(spark, connect(judged.where("alike").select("a", "b")), "components")
@@ -294,9 +320,8 @@ def find_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     # again, for all pairs between their components.
     labelled = involved.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label"))
     labelled = stored(spark, labelled, "labelled")
-    apart = nodes.join(labelled, "doc_id").groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    apart = stored(spark, nodes.join(apart.where("low != high"), "node", "left_semi"), "nodes-apart")
-    meets = apart.groupBy("doc_id").agg(F.collect_set(F.when(~F.col("guest"), F.col("node"))).alias("meets"))
+    apart = stored(spark, _places(nodes, labelled), "nodes-apart")
+    meets = apart.groupBy("doc_id").agg(F.collect_set("node").alias("meets"))
     left = texts.join(meets, "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"])
     fine = stored(spark, left.mapInArrow(_sketched_finely, "doc_id bigint, sketch binary"), "fine-sketches")
     again = _candidates(apart, fine.join(labelled, "doc_id").join(meets, "doc_id"), links_between, min_percent).join(judged.select("a", "b"), ["a", "b"], "left_anti")

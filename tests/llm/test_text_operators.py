@@ -116,6 +116,21 @@ def test_near_duplicates_match_brute_force(spark, percent):
     assert {d: (r.n_shingles, r.component_id, r.kept) for d, r in got.items()} == components_by_hand(texts, percent)
 
 
+def test_near_duplicates_are_found_in_nodes_that_stay_large(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCS", 4)
+    rng, texts = random.Random(6), []
+    for i in range(150):  # one template, mostly below the limit, and a closer copy of every third document
+        words = [f"w{k}" for k in range(200)]
+        for at in rng.sample(range(0, 200, 8), 4):
+            words[at] = f"x{i}-{at}"
+        texts.append((len(texts), " ".join(words)))
+        if i % 3 == 0:
+            words[100] = f"y{i}"
+            texts.append((len(texts), " ".join(words)))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.find_components(table(spark, texts)).collect()}
+    assert got == components_by_hand(texts, 85)
+
+
 def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(104)]
     changed = words[:30] + ["x"] + words[31:70] + ["y"] + words[71:]  # 90 of 110 runs are shared
