@@ -8,8 +8,8 @@ id and line number stays. All of it is DataFrame expressions.
 
 Words are what single spaces separate. Lines of fewer than ``MIN_WORDS`` words only match
 when equal, as one word of so few can change all. White space around a line doesn't count, and
-lines of nothing else stay. Rows that share a ``doc_id`` count as one document, and rows without one
-come last.
+lines of nothing else stay. Rows that share a ``doc_id`` are documents of their own, in any order, and rows
+without one come last.
 """
 
 from __future__ import annotations
@@ -27,25 +27,52 @@ MIN_WORDS = 8
 STEP = 4
 
 
-_LINES = 1 << 31
+_LINES, _ROWS = 1 << 31, 1 << 32
 #: Stands for a missing document id: more than any id.
 _NO_ID = Decimal(1 << 63)
 
 
-def _place(doc_id: Column, line_no: Column) -> Column:
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns), ``doc_id`` and ``number``, which tells rows with the same id, or none, apart.
+
+    Only such rows are stored with their numbers; where all ids differ, nothing is.
+    """
+    read = docs.select(whole_row(docs).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    unique = read.withColumn("number", F.lit(0).cast("bigint"))
+    shared = read.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("shared"))
+    if shared.isEmpty():
+        return unique
+    shared = stored(docs.sparkSession, shared, "shared-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("shared"))
+    # The upper bits of the id are the partition, the lower 33 count its rows.
+    again = stored(docs.sparkSession, read.join(shared, same, "left_semi").withColumn("at", F.monotonically_increasing_id()), "rows-with-shared-ids")
+    again = again.withColumn("part", F.shiftright("at", 33))
+    parts = again.groupBy("part").agg(F.count("*").alias("n"))
+    before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    number = F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return unique.join(shared, same, "left_anti").union(again.join(F.broadcast(before), "part").select("row", "doc_id", number))
+
+
+def _place(doc_id: Column, number: Column, line_no: Column) -> Column:
     """Where a line stands, as one number in the order in which lines are kept.
 
     A number, unlike a struct, lets Spark find minima by hashing instead of sorting.
     """
-    return (F.coalesce(doc_id.cast("decimal(20,0)"), F.lit(_NO_ID)) * F.lit(_LINES) + line_no).cast("decimal(38,0)")
+    document = F.coalesce(doc_id.cast("decimal(20,0)"), F.lit(_NO_ID)) * F.lit(Decimal(_ROWS * _LINES))
+    return (document + (number.cast("decimal(10,0)") * F.lit(_LINES) + line_no)).cast("decimal(38,0)")
 
 
 def _line_no(place: Column) -> Column:
     return F.pmod(place, F.lit(_LINES)).cast("int")
 
 
+def _number(place: Column) -> Column:
+    return F.shiftright(F.pmod(place, F.lit(Decimal(_ROWS * _LINES))).cast("bigint"), 31)
+
+
 def _doc_id(place: Column) -> Column:
-    doc_id = ((place - _line_no(place)) / F.lit(_LINES)).cast("decimal(20,0)")
+    document = F.lit(Decimal(_ROWS * _LINES))
+    doc_id = ((place - F.pmod(place, document)) / document).cast("decimal(20,0)")
     return F.when(doc_id < F.lit(_NO_ID), doc_id).cast("bigint")
 
 
@@ -57,11 +84,11 @@ def _n_words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def split_lines(docs: DataFrame) -> DataFrame:
-    """``place``, ``key`` and bare ``line`` of every line that has a word."""
-    read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
-    bare = read.select("doc_id", "line_no", F.btrim("line", F.lit(SPACE)).alias("line")).where("line != ''")
-    return bare.select(_place(F.col("doc_id"), F.col("line_no")).alias("place"), _line_key(F.col("line")).alias("key"), "line")
+def split_lines(rows: DataFrame) -> DataFrame:
+    """``place``, ``key`` and bare ``line`` of every line of ``numbered`` rows that has a word."""
+    read = rows.select("doc_id", "number", F.posexplode(F.split(F.col("row.text").cast("string"), "\n")).alias("line_no", "line"))
+    bare = read.select("doc_id", "number", "line_no", F.btrim("line", F.lit(SPACE)).alias("line")).where("line != ''")
+    return bare.select(_place(F.col("doc_id"), F.col("number"), F.col("line_no")).alias("place"), _line_key(F.col("line")).alias("key"), "line")
 
 
 def _kept_words(quarter: int, size: Column) -> tuple[Column, Column]:
@@ -124,12 +151,10 @@ def _shared(variants: DataFrame) -> DataFrame:
     return variants.groupBy("variant").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("variant")
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """Every line to remove: ``doc_id``, ``line_no`` (from 0), and ``keep_doc_id``, ``keep_line_no``
-    of the line that stands for it, which for a changed line may itself be removed for an earlier one.
-    """
-    spark = docs.sparkSession
-    read = split_lines(docs)
+def _repeats(rows: DataFrame) -> DataFrame:
+    """The ``place`` of every line of ``numbered`` rows to remove, and of the line to ``keep`` for it."""
+    spark = rows.sparkSession
+    read = split_lines(rows)
     read = read.select("place", "key.*", _n_words(F.col("line")).alias("n_words"), quarter_variants(F.col("line")).alias("cuts"))
     lines = stored(spark, read, "lines")
     cuts = [F.first(F.get("cuts", F.lit(i))).alias(f"cut{i}") for i in range(8)]
@@ -143,10 +168,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     left = F.floor(size * (F.col("cut") % 4) / 4)
     gap = F.struct(left.alias("start"), (F.floor(size * (F.col("cut") % 4 + 1) / 4) + F.col("n_words") - size).alias("end"))
     near = near.groupBy("first").agg(F.collect_set(gap).alias("gaps"))
-    near = near.select(_doc_id(F.col("first")).alias("near_id"), _line_no(F.col("first")).alias("line_no"), "gaps").groupBy("near_id").agg(F.collect_list(F.struct("line_no", "gaps")).alias("wanted"))
-    read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.split(F.col("text").cast("string"), "\n").alias("all"))
-    found = read.join(near, F.col("doc_id").eqNullSafe(F.col("near_id"))).select("doc_id", "all", F.inline("wanted"))
-    found = found.select(_place(F.col("doc_id"), F.col("line_no")).alias("place"), F.btrim(F.get("all", F.col("line_no")), F.lit(SPACE)).alias("line"), "gaps")
+    near = near.select(_doc_id(F.col("first")).alias("near_id"), _number(F.col("first")).alias("near_number"), _line_no(F.col("first")).alias("line_no"), "gaps")
+    near = near.groupBy("near_id", "near_number").agg(F.collect_list(F.struct("line_no", "gaps")).alias("wanted"))
+    read = rows.select("doc_id", "number", F.split(F.col("row.text").cast("string"), "\n").alias("all"))
+    found = read.join(near, F.col("doc_id").eqNullSafe(F.col("near_id")) & (F.col("number") == F.col("near_number")))
+    found = found.select("doc_id", "number", "all", F.inline("wanted"))
+    place = _place(F.col("doc_id"), F.col("number"), F.col("line_no")).alias("place")
+    found = found.select(place, F.btrim(F.get("all", F.col("line_no")), F.lit(SPACE)).alias("line"), "gaps")
     found = found.where("line != ''").select("*", _line_key(F.col("line")).alias("key"), F.size(F.split("line", " ")).alias("n"))
     found = found.withColumn("hash", F.col("key.a"))
     texts = stored(spark, found, "near-lines")
@@ -164,18 +192,25 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     changed = checked.groupBy("key.a", "key.b").agg(F.min("earlier").alias("earlier"))
     decided = distinct.select("a", "b", "first", "n").join(changed, ["a", "b"], "left").where("n > 1 or earlier < first")
     decided = decided.select("a", "b", F.least("first", F.coalesce("earlier", "first")).alias("keep"))
-    removed = lines.select("a", "b", "place").join(decided, ["a", "b"]).where("place != keep")
+    return lines.select("a", "b", "place").join(decided, ["a", "b"]).where("place != keep").select("place", "keep")
+
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """Every line to remove: ``doc_id``, ``line_no`` (from 0), and ``keep_doc_id``, ``keep_line_no``
+    of the line that stands for it, which for a changed line may itself be removed for an earlier one.
+    """
     at, keep = F.col("place"), F.col("keep")
-    return removed.select(
+    return _repeats(numbered(docs.select("doc_id", "text"))).select(
         _doc_id(at).alias("doc_id"), _line_no(at).alias("line_no"), _doc_id(keep).alias("keep_doc_id"), _line_no(keep).alias("keep_line_no")
     )
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines to remove; documents that only had such lines go."""
-    removed = find_repeats(docs).groupBy(F.col("doc_id").alias("at")).agg(F.collect_set("line_no").alias("removed"))
-    rows = docs.select(whole_row(docs).alias("row"), F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    joined = rows.join(removed, F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("at")), "left")
+    rows, at = numbered(docs), F.col("place")
+    removed = _repeats(rows).groupBy(_doc_id(at).alias("at"), _number(at).alias("at_number")).agg(F.collect_set(_line_no(at)).alias("removed"))
+    split = rows.select("row", "doc_id", "number", F.split(F.col("row.text").cast("string"), "\n").alias("lines"))
+    joined = split.join(removed, F.col("doc_id").eqNullSafe(F.col("at")) & (F.col("number") == F.col("at_number")), "left")
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
     row = F.col("row").withField("text", F.col("text"))

@@ -88,6 +88,15 @@ def test_repeated_lines_match_brute_force(spark):
     assert odd[1] is None and odd[4] == "one" and 5 not in odd and odd[3] == " \n\t "
 
 
+def test_repeated_lines_of_rows_that_share_an_id_or_have_none(spark):
+    line = "one two three four five six seven eight nine"
+    texts = [(1, "first"), (None, "first\nalpha"), (None, "beta\ngamma"), (-7, "delta"), (-7, "delta"), (-7, "epsilon\ndelta")]
+    texts += [(8, line), (8, line), (9, line.replace("five", "5") + "\nzeta")]
+    kept = sorted((r.doc_id or 0, r.text) for r in repeated_lines.remove_repeats(table(spark, texts)).collect())
+    assert [x for x in kept if x[0] != -7] == [(0, "alpha"), (0, "beta\ngamma"), (1, "first"), (8, line), (9, "zeta")]
+    assert "\n".join(x for d, x in kept if d == -7).split("\n").count("delta") == 1 and any("epsilon" in x for _, x in kept)
+
+
 def components_by_hand(texts, percent):
     sets = {}
     for doc_id, text in texts:
