@@ -118,18 +118,24 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def disclosing_words(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+def text_words(docs: DataFrame) -> DataFrame:
+    """A ``key`` for each text, a hash of it, and its different ``words``."""
+    text = F.col("text").cast("string")
+    return docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), _words(text).alias("words"))
+
+
+def disclosing_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """Words that reveal an entity: ``entity``, ``word`` and ``disclosure`` (at most 1).
 
     Copies of a text count as one context, but each counts as a further use of the word, so a
     text that is merely repeated reveals nothing.
     """
-    spark = docs.sparkSession
+    spark = texts.sparkSession
     pairs = contexts.select("entity", "context").distinct().select("entity", F.explode(_words(F.col("context"))).alias("word"))
     pairs = stored(spark, pairs.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS), "word-pairs")
-    used = docs.select(F.explode(_words(F.col("text").cast("string"))).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    used = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
     entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("texts"))
-    information = F.log2(F.lit(max(2, docs.count())) / F.greatest("texts", F.lit(1)))
+    information = F.log2(F.lit(max(2, texts.count())) / F.greatest("texts", F.lit(1)))
     weighed = pairs.join(used, "word").join(entities, "entity").select(
         "entity", "word", (1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("uses"))) / F.greatest(information, F.lit(1e-9))).alias("disclosure")
     )
@@ -140,18 +146,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): what it discloses, and its sanitised text.
 
     Columns: ``row`` (all input columns), an array of spans for each kind and for ``term``,
-    and ``clean_text``. Null and empty texts have no spans, and a null text stays null. Words are
-    attached by ``doc_id``, so rows that share one share their words.
+    and ``clean_text``. Null and empty texts have no spans, and a null text stays null. A word that
+    reveals an entity is a term in every text that holds it, also where the entity itself is missing.
     """
     clue = F.coalesce(F.col("text").cast("string").rlike(ANY_CLUE), F.lit(False))
-    found = find_entities(docs.where(clue))
-    contexts = stored(docs.sparkSession, _contexts(found), "contexts")
-    revealing = disclosing_words(docs, contexts)
-    terms = contexts.select("doc_id", "entity").distinct().join(revealing, "entity").groupBy(F.col("doc_id").alias("at"))
+    contexts = stored(docs.sparkSession, _contexts(find_entities(docs.where(clue))), "contexts")
+    texts = stored(docs.sparkSession, text_words(docs), "text-words")
+    revealing = disclosing_words(texts, contexts).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+    terms = texts.select("key", F.explode("words").alias("word")).join(revealing, "word").groupBy("key")
     terms = terms.agg(
         F.collect_set("word").alias("words"), F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("word"))).alias("to_remove")
     )
-    joined = found.join(terms, F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("at")), "left")
+    joined = find_entities(docs).join(terms.withColumnRenamed("key", "at"), F.xxhash64("text") == F.col("at"), "left")
 
     revealed = lambda word: F.array_contains("words", F.lower(word))
     term = F.when(F.col("words").isNotNull(), _spans(_matches(F.col("text"), WORD), revealed))
@@ -164,9 +170,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         ("email", "card", "phone", "ip"),
         joined.withColumn("term", F.coalesce(term, empty)),
     )
-    kinds = [*PATTERNS, "term"]
-    without = docs.where(~clue).select(whole_row(docs).alias("row"), *[empty.alias(k) for k in kinds], F.col("text").cast("string").alias("clean_text"))
-    return masked.select("row", *kinds, clean.alias("clean_text")).unionByName(without)
+    return masked.select("row", *PATTERNS, "term", F.when(F.col("row.text").isNotNull(), clean).alias("clean_text"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -179,6 +179,12 @@ def test_sanitise_masks_entities_and_words_that_reveal_them(spark):
     assert clean[10] == "plain words only" and clean[99] is None
 
 
+def test_words_that_reveal_an_entity_go_from_texts_without_it(spark):
+    texts = [(i, f"plain{i} words Zanzibar bob@example.org") for i in range(40)] + [(100 + i, f"plain words {i}") for i in range(400)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, [*texts, (None, "plain Zanzibar words"), (99, "")])).collect()}
+    assert clean[None] == "plain  words" and clean[100] == "plain words 0" and clean[99] == ""
+
+
 def test_exact_copies(spark):
     texts = [(5, "a b"), (3, "ab"), (4, "a  b"), (2, "b a"), (1, None), (7, " "), (8, "é")]
     rows = exact_copies.digest_rows(table(spark, texts))
