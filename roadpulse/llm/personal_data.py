@@ -101,7 +101,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """One row per entity of each text: ``doc_id``, ``entity`` and the ``context`` around it."""
+    """One row per entity of each text: the text's ``key``, ``entity`` and the ``context`` around it."""
 
     def of(kind: str) -> Column:
         between = lambda i: F.get(F.col(f"{kind}_matches.between"), i)
@@ -110,7 +110,7 @@ def _contexts(found: DataFrame) -> DataFrame:
         each = F.transform(f"{kind}_matches.found", lambda m, i: F.when(VALID[kind](m), F.struct(name(m).alias("entity"), around(i).alias("context"))))
         return F.coalesce(F.filter(each, lambda x: x.isNotNull()), F.array().cast("array<struct<entity:string,context:string>>"))
 
-    return found.select(F.col("row.doc_id").cast("bigint").alias("doc_id"), F.inline(F.concat(*map(of, PATTERNS))))
+    return found.select(F.xxhash64("text").alias("key"), F.inline(F.concat(*map(of, PATTERNS))))
 
 
 def _words(text: Column) -> Column:
@@ -119,22 +119,23 @@ def _words(text: Column) -> Column:
 
 
 def text_words(docs: DataFrame) -> DataFrame:
-    """A ``key`` for each text, a hash of it, and its different ``words``."""
+    """A ``key`` for each different text, a hash of it, and its different ``words``."""
     text = F.col("text").cast("string")
-    return docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), _words(text).alias("words"))
+    return docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), _words(text).alias("words")).dropDuplicates(["key"])
 
 
 def disclosing_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """Words that reveal an entity: ``entity``, ``word`` and ``disclosure`` (at most 1).
 
-    Copies of a text count as one context, but each counts as a further use of the word, so a
-    text that is merely repeated reveals nothing.
+    Everything is counted in different texts, so copies neither hide nor make a disclosure. The same
+    context in several texts is no further evidence: a word needs ``MIN_CONTEXTS`` different ones.
     """
     spark = texts.sparkSession
-    pairs = contexts.select("entity", "context").distinct().select("entity", F.explode(_words(F.col("context"))).alias("word"))
-    pairs = stored(spark, pairs.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS), "word-pairs")
+    pairs = contexts.distinct().select("entity", "key", F.xxhash64("context").alias("context"), F.explode(_words(F.col("context"))).alias("word"))
+    pairs = pairs.groupBy("entity", "word").agg(F.countDistinct("key").alias("together"), F.countDistinct("context").alias("contexts"))
+    pairs = stored(spark, pairs.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "word-pairs")
     used = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("texts"))
+    entities = contexts.groupBy("entity").agg(F.countDistinct("key").alias("texts"))
     information = F.log2(F.lit(max(2, texts.count())) / F.greatest("texts", F.lit(1)))
     weighed = pairs.join(used, "word").join(entities, "entity").select(
         "entity", "word", (1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("uses"))) / F.greatest(information, F.lit(1e-9))).alias("disclosure")

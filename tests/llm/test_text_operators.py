@@ -185,6 +185,13 @@ def test_words_that_reveal_an_entity_go_from_texts_without_it(spark):
     assert clean[None] == "plain  words" and clean[100] == "plain words 0" and clean[99] == ""
 
 
+def test_copies_do_not_hide_words_that_reveal_an_entity(spark):
+    texts = ["early Zanzibar bob@example.org", "late Zanzibar bob@example.org"] + ["noon Zanzibar bob@example.org"] * 200
+    texts += [f"early late noon {i}" for i in range(400)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, list(enumerate(texts)))).collect()}
+    assert clean[0] == "early  [EMAIL]" and clean[201] == "noon  [EMAIL]" and clean[202] == "early late noon 0"
+
+
 def test_exact_copies(spark):
     texts = [(5, "a b"), (3, "ab"), (4, "a  b"), (2, "b a"), (1, None), (7, " "), (8, "é")]
     rows = exact_copies.digest_rows(table(spark, texts))
