@@ -29,7 +29,9 @@ PATTERNS = {
 #: What a text must hold for a kind to occur at all; most texts hold none of it.
 CLUES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 ANY_CLUE = r"@|[0-9]\.[0-9]|[0-9](?:[\x20-]?[0-9]){15}|\+[0-9]"
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}+"
+#: The same in a masked text, where the names of kinds are no words.
+MASK_OR_WORD = r"\[(?:EMAIL|IP|CARD|PHONE)\]|" + WORD
 
 #: Characters on either side of an entity whose words count as occurring with it.
 CONTEXT_CHARS = 80
@@ -163,7 +165,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     revealed = lambda word: F.array_contains("words", F.lower(word))
     term = F.when(F.col("words").isNotNull(), _spans(_matches(F.col("text"), WORD), revealed))
     general = lambda word: F.when(F.array_contains("to_remove", F.lower(word)), "").when(revealed(word), "[WORD]").otherwise(word)
-    clean = F.when(F.col("words").isNotNull(), _replaced(F.col("text"), WORD, general)).otherwise(F.col("text"))
+    clean = F.when(F.col("words").isNotNull(), _replaced(F.col("text"), MASK_OR_WORD, general)).otherwise(F.col("text"))
     empty = F.array().cast("array<struct<start:int,end:int>>")
     # Entities go first: their own letters are no words.
     masked = reduce(

@@ -192,6 +192,12 @@ def test_copies_do_not_hide_words_that_reveal_an_entity(spark):
     assert clean[0] == "early  [EMAIL]" and clean[201] == "noon  [EMAIL]" and clean[202] == "early late noon 0"
 
 
+def test_short_names_that_reveal_an_entity_are_removed(spark):
+    texts = [f"{x} ip Kim 10.0.0.7 of" for x in ("early", "late", "noon")] + [f"early late noon of {i}" for i in range(400)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, list(enumerate(texts)))).collect()}
+    assert clean[0] == "early   [IP] of" and clean[3] == "early late noon of 0"
+
+
 def test_exact_copies(spark):
     texts = [(5, "a b"), (3, "ab"), (4, "a  b"), (2, "b a"), (1, None), (7, " "), (8, "é")]
     rows = exact_copies.digest_rows(table(spark, texts))
