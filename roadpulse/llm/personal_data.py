@@ -121,9 +121,14 @@ def _words(text: Column) -> Column:
 
 
 def text_words(docs: DataFrame) -> DataFrame:
-    """A ``key`` for each different text, a hash of it, and its different ``words``."""
+    """A ``key`` for each text, a hash of it, and its different ``words``."""
     text = F.col("text").cast("string")
-    return docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), _words(text).alias("words")).dropDuplicates(["key"])
+    return docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), _words(text).alias("words"))
+
+
+def _one_of_each(texts: DataFrame, copied: DataFrame) -> DataFrame:
+    """``texts`` without copies; only those with a ``copied`` key are dealt out anew for it."""
+    return texts.join(copied, "key", "left_anti").union(texts.join(copied, "key", "left_semi").dropDuplicates(["key"]))
 
 
 def disclosing_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -136,9 +141,11 @@ def disclosing_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     pairs = contexts.distinct().select("entity", "key", F.xxhash64("context").alias("context"), F.explode(_words(F.col("context"))).alias("word"))
     pairs = pairs.groupBy("entity", "word").agg(F.countDistinct("key").alias("together"), F.countDistinct("context").alias("contexts"))
     pairs = stored(spark, pairs.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "word-pairs")
-    used = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    keys = stored(spark, texts.groupBy("key").agg(F.count("*").alias("n")), "text-keys")
+    copied = stored(spark, keys.where("n > 1").select("key"), "copied-texts")
+    used = _one_of_each(texts, copied).select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
     entities = contexts.groupBy("entity").agg(F.countDistinct("key").alias("texts"))
-    information = F.log2(F.lit(max(2, texts.count())) / F.greatest("texts", F.lit(1)))
+    information = F.log2(F.lit(max(2, keys.count())) / F.greatest("texts", F.lit(1)))
     weighed = pairs.join(used, "word").join(entities, "entity").select(
         "entity", "word", (1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("uses"))) / F.greatest(information, F.lit(1e-9))).alias("disclosure")
     )
@@ -154,12 +161,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     clue = F.coalesce(F.col("text").cast("string").rlike(ANY_CLUE), F.lit(False))
     contexts = stored(docs.sparkSession, _contexts(find_entities(docs.where(clue))), "contexts")
-    texts = stored(docs.sparkSession, text_words(docs), "text-words")
-    revealing = disclosing_words(texts, contexts).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+    texts = text_words(docs)
+    # Stored, both are known to be small where they are, and the texts stay in place for the joins.
+    revealing = stored(docs.sparkSession, disclosing_words(texts, contexts).groupBy("word").agg(F.max("disclosure").alias("disclosure")), "revealing-words")
     terms = texts.select("key", F.explode("words").alias("word")).join(revealing, "word").groupBy("key")
     terms = terms.agg(
         F.collect_set("word").alias("words"), F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("word"))).alias("to_remove")
     )
+    terms = stored(docs.sparkSession, terms, "terms")
     joined = find_entities(docs).join(terms.withColumnRenamed("key", "at"), F.xxhash64("text") == F.col("at"), "left")
 
     revealed = lambda word: F.array_contains("words", F.lower(word))
