@@ -11,18 +11,16 @@ thousands of copies of one text don't pull the components towards themselves.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg import Matrices
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.mllib.linalg import DenseMatrix, Matrices
+from pyspark.mllib.linalg.distributed import BlockMatrix
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.rows import stored, whole_row
 from roadpulse.sources.tables import read_table
 
-#: Numbers in one block of the distributed matrix (2 MB).
-BLOCK_ENTRIES = 1 << 18
+#: Numbers in one block of the distributed matrix (512 kB).
+BLOCK_ENTRIES = 1 << 16
 #: Tasks that the scatter's sum is divided over.
 SCATTER_PARTS = 64
 #: Bits of ``monotonically_increasing_id`` that count rows within a partition.
@@ -50,22 +48,29 @@ def number_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def to_blocks(rows: DataFrame, mean: np.ndarray) -> BlockMatrix:
     """The vectors ``x`` of ``rows``, less ``mean``, as a distributed matrix whose rows are given by ``index``."""
-    centred = F.zip_with("x", F.array(*map(F.lit, mean.tolist())), lambda x, m: x - m)
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select("index", array_to_vector(centred).alias("vector")), "vector")
-    return IndexedRowMatrix(vectors).toBlockMatrix(max(1, BLOCK_ENTRIES // len(mean)), len(mean))
+    width = len(mean)
+    height = max(1, BLOCK_ENTRIES // width)
+
+    def block(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
+        values = np.zeros((height, width))
+        values[[r.at for r in row.rows]] = np.array([r.x for r in row.rows], float) - mean
+        return (row.block, 0), DenseMatrix(height, width, values.ravel(), isTransposed=True)
+
+    # A block never gathers more than its own rows.
+    at = (F.col("index") % height).cast("int").alias("at")
+    gathered = rows.groupBy(F.floor(F.col("index") / height).cast("int").alias("block")).agg(F.collect_list(F.struct(at, "x")).alias("rows"))
+    return BlockMatrix(gathered.rdd.map(block), height, width)
 
 
 def scatter(blocks: BlockMatrix) -> np.ndarray:
-    """The transposed matrix times itself.
+    """The transposed matrix times itself, summed in ``SCATTER_PARTS`` tasks.
 
-    One product block would be summed in one task. So the row blocks are dealt over several column blocks, which
-    gives one partial sum for each of them, on the product's diagonal.
+    The product is a single block, which ``BlockMatrix.multiply`` of PySpark would sum in one task. The
+    method it calls takes the number of partial sums as a second argument.
     """
-    width = blocks.numCols()
-    dealt = blocks.blocks.map(lambda block: ((block[0][0], block[0][0] % SCATTER_PARTS), block[1]))
-    apart = BlockMatrix(dealt, blocks.rowsPerBlock, width, blocks.numRows(), width * SCATTER_PARTS)
-    sums = apart.transpose().multiply(apart).blocks.filter(lambda block: block[0][0] == block[0][1])
-    return sums.map(lambda block: block[1].toArray()).treeReduce(np.add)
+    model = blocks._java_matrix_wrapper._java_model
+    product = blocks.transpose()._java_matrix_wrapper.call("multiply", model, SCATTER_PARTS)
+    return BlockMatrix(product, blocks.numCols(), blocks.numCols()).toLocalMatrix().toArray()
 
 
 def whiten(vectors: DataFrame, column: str = "embedding", components: int = 4, steps: int = 256) -> DataFrame:
@@ -102,7 +107,9 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = 4, s
         return nothing
     scaled = directions[:, :kept] / np.sqrt(variances[:kept])
     projection = BlockMatrix(spark.sparkContext.parallelize([((0, 0), Matrices.dense(size, kept, scaled.flatten("F")))], 1), size, kept)
-    projected = to_blocks(rows, mean).multiply(projection).toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
+    blocks = to_blocks(rows, mean).multiply(projection)
+    height = blocks.rowsPerBlock
+    projected = blocks.blocks.flatMap(lambda b: [(b[0][0] * height + i, values) for i, values in enumerate(b[1].toArray().tolist())])
     projected = stored(spark, spark.createDataFrame(projected, "index long, whitened array<double>"), "whitened")
 
     pairs = [(i, j) for i in range(kept) for j in range(i + 1)]
