@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import schemas
 from roadpulse.operators import lookup as L
+from roadpulse.operators.cache_size import hit_rate_by_cache_size
 from roadpulse.plans import duckdb_sql as D
 from roadpulse.sources.tables import read_table
 
@@ -49,6 +50,11 @@ def hit_rate_by_ttl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.hit_rate_by_ttl(_requests(spark, tables_dir), _store(spark, tables_dir))
 
 
+def hit_rate_by_cache_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit rates of caches of several memory sizes that evict the least recently used alert."""
+    return hit_rate_by_cache_size(_requests(spark, tables_dir), _store(spark, tables_dir))
+
+
 def lookup_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request resolved against the store with document and 200/404."""
     return L.lookup_alerts(_requests(spark, tables_dir), _store(spark, tables_dir))
