@@ -9,6 +9,7 @@ from roadpulse.functions.jsonfields import (
     json_string,
     json_type,
     parse_json,
+    same_json,
 )
 from roadpulse.functions.numbers import epoch_day, lenient_float, lenient_integral, lenient_number
 from roadpulse.functions.text import blank_to_null, default_if_null, empty_to_null, lower_text, trim_text
@@ -31,6 +32,7 @@ __all__ = [
     "lenient_number",
     "lower_text",
     "parse_json",
+    "same_json",
     "trim_text",
     "tsv_field",
     "tsv_line",

@@ -102,3 +102,22 @@ def json_envelope(status: Column, doc: Column) -> Column:
     return F.concat(
         F.lit('{"status":"'), status, F.lit('","evento":'), F.coalesce(doc, F.lit("null")), F.lit("}")
     )
+
+
+#: A string, a number, or what lies between them, in JSON text.
+_TOKEN = r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+
+
+def same_json(text: Column) -> Column:
+    """JSON text written from a Variant, with numbers spelt plainly, so that equal values have equal texts.
+
+    ``1.0`` and ``1e0`` become ``1``. Numbers that no decimal holds exactly keep their spelling.
+    """
+
+    def spelt(token: Column) -> Column:
+        held = [F.when(d.cast("double") == token.try_cast("double"), d.cast("string")) for d in (token.try_cast("decimal(38,18)"), token.try_cast("decimal(38,0)"))]
+        plain = F.coalesce(F.regexp_replace(held[0], r"\.?0+$", ""), held[1], token)
+        return F.when(token.rlike(r"^-?[0-9].*[eE.]"), plain).otherwise(token)
+
+    respelt = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), spelt), "")
+    return F.when(text.rlike(r"[0-9.][eE][0-9+-]|\.[0-9]*0(?![0-9])"), respelt).otherwise(text)

@@ -18,11 +18,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.sources.workspace import ensure_checkpoint_dir, work_dir
+from roadpulse.sources.workspace import stored
 
 #: Requests in a block, about.
 BLOCK_REQUESTS = 200_000
@@ -86,16 +86,15 @@ def reuse_distances(requests: DataFrame, store: DataFrame, within_ms: int, block
     ``reuse_bytes`` is null for an alert's first request, and where its previous one is ``within_ms`` or longer ago.
     """
     spark = requests.sparkSession
-    ensure_checkpoint_dir(spark)
     known = requests.join(store.select("uuid", F.octet_length("doc").cast("long").alias("bytes")), "uuid")
     blocks = max(1, -(-requests.count() // block_requests))
     ordered = known.select("uuid", "ts_ms", "request_id", "bytes").repartitionByRange(blocks, "ts_ms", "request_id").sortWithinPartitions("ts_ms", "request_id")
-    rows = _stored(spark, ordered.select("uuid", "ts_ms", "bytes", F.monotonically_increasing_id().alias("position")), "ordered-requests")
+    rows = stored(spark, ordered.select("uuid", "ts_ms", "bytes", F.monotonically_increasing_id().alias("position")), "ordered-requests")
     number = lambda c: F.shiftright(c, BLOCK_BIT)
 
     # An alert's requests in other blocks: only its first and last request in each block matter.
     ends = rows.groupBy("uuid", number("position").alias("block")).agg(F.min("position").alias("first"), F.max("position").alias("last"), F.first("bytes").alias("bytes"))
-    ends = _stored(spark, ends.selectExpr(
+    ends = stored(spark, ends.selectExpr(
         "*", "lag(last) over (partition by uuid order by block) as earlier", "lead(block) over (partition by uuid order by block) as later_block"
     ), "request-blocks")
     edges = ends.select("uuid", "block", "earlier", "later_block")
@@ -103,7 +102,7 @@ def reuse_distances(requests: DataFrame, store: DataFrame, within_ms: int, block
     scanned = located.groupBy("block").applyInPandas(
         scan_block, "position long, uuid string, ts_ms long, bytes long, before long, at_end long, at_start long"
     )
-    scanned = _stored(spark, scanned, "scanned-requests")
+    scanned = stored(spark, scanned, "scanned-requests")
 
     start = scanned.select(F.col("position").alias("before"), F.col("ts_ms").alias("before_ms"), "at_start")
     reused = scanned.drop("at_start").join(start, "before", "left").withColumns({"a": number("before"), "b": number("position")})
@@ -119,12 +118,6 @@ def reuse_distances(requests: DataFrame, store: DataFrame, within_ms: int, block
     )
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def hit_rate_by_cache_size(requests: DataFrame, store: DataFrame, sizes: Sequence[int] = CACHE_BYTES,
                            ttl_seconds: int = schemas.CACHE_TTL_SECONDS, block_requests: int = BLOCK_REQUESTS) -> DataFrame:
     """(cache_bytes, hits, misses, hit_rate) for each of ``sizes``.

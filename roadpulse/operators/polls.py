@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.jsonfields import is_json_document, json_string, parse_json
+from roadpulse.functions.jsonfields import is_json_document, json_string, parse_json, same_json
 
 # Poll ids per block of the two-level running total. A block is the unit one
 # task sums in order; the block totals are few enough for a single ordered pass.
@@ -46,22 +46,24 @@ def with_parsed_body(polls: DataFrame) -> DataFrame:
     return polls.withColumn("_v", parse_json(F.col("body")))
 
 
-def explode_alerts(polls: DataFrame, keep_copies: bool = False) -> DataFrame:
+def explode_alerts(polls: DataFrame, keep_copies: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """(poll_id, pos, uuid, doc): one row per alert element of successful polls.
 
     ``uuid`` is the element's ``uuid`` when it is a JSON string (possibly
     ``''``), else null; ``doc`` is the element as JSON text (keys sorted,
     every field kept). Repeated poll rows count once unless ``keep_copies``
-    (callers that de-duplicate by id later can skip that shuffle).
+    (callers that de-duplicate by id later can skip that shuffle). Columns of
+    the poll named in ``keep`` are added.
     """
     elems = (
         with_parsed_body(filter_ok_polls(polls))
-        .select("poll_id", F.posexplode(alerts_array(F.col("body"), F.col("_v"))).alias("pos", "elem"))
+        .select("poll_id", *keep, F.posexplode(alerts_array(F.col("body"), F.col("_v"))).alias("pos", "elem"))
         .select(
             "poll_id",
             F.col("pos").cast("int").alias("pos"),
             json_string(F.col("elem"), "$.uuid").alias("uuid"),
             F.to_json(F.col("elem")).alias("doc"),
+            *keep,
         )
     )
     return elems if keep_copies else elems.distinct()
@@ -262,7 +264,7 @@ def lookup_latency(store: DataFrame, polls: DataFrame, requests: DataFrame) -> D
 
 def dropped_alert_versions(polls: DataFrame) -> DataFrame:
     """Per id seen more than once: occurrences, polls, first and last poll,
-    distinct versions (as canonical JSON) and versions dropped by the
+    distinct versions (however their numbers are spelt) and versions dropped by the
     first-version rule."""
     alerts = filter_has_uuid(explode_alerts(polls))
     return (
@@ -272,7 +274,7 @@ def dropped_alert_versions(polls: DataFrame) -> DataFrame:
             F.count_distinct("poll_id").alias("polls"),
             F.min("poll_id").alias("first_poll_id"),
             F.max("poll_id").alias("last_poll_id"),
-            F.count_distinct("doc").alias("versions"),
+            F.count_distinct(same_json(F.col("doc"))).alias("versions"),
         )
         .where(F.col("occurrences") > 1)
         .withColumn("dropped_versions", F.col("versions") - 1)
