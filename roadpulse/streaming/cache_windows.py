@@ -9,7 +9,7 @@ their first window changes.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,11 @@ Window = tuple[int, int, int]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def as_moments(requests: pd.DataFrame) -> np.ndarray:
+    """Each request's time and id, and a count of one."""
+    return np.stack([requests["ts_ms"], requests["request_id"], np.ones(len(requests), np.int64)])
+
+
 def merge_moments(*parts: np.ndarray) -> np.ndarray:
     """Times, smallest request ids and request counts (three rows) of all ``parts``, one column for each time, in order."""
     joined = np.concatenate(parts, axis=1)
@@ -72,11 +77,9 @@ class WindowKeeper(StatefulProcessor):
         found = self.chunks.getValue((chunk,)) if self.chunks.containsKey((chunk,)) else None
         return found and (np.frombuffer(found[0], np.int64).reshape(3, -1), tuple(found[1]) if found[1] is not None else None)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def update(self, new: np.ndarray) -> tuple[dict[int, Window], dict[int, Window]]:
+        """Add moments to the id's chunks; the windows around them before and after."""
         nothing = np.zeros((3, 0), np.int64)
-        new = nothing
-        for part in rows:
-            new = merge_moments(new, np.stack([part["ts_ms"], part["request_id"], np.ones(len(part), np.int64)]))
         chunk_of = new[0] // self.chunk_ms
         before: dict[int, Window] = {}
         after: dict[int, Window] = {}
@@ -103,6 +106,13 @@ class WindowKeeper(StatefulProcessor):
                 chunk += 1
                 if was == now or not (self.chunks.containsKey((chunk,)) or (chunk_of == chunk).any()):
                     break
+        return before, after
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = np.zeros((3, 0), np.int64)
+        for part in rows:
+            new = merge_moments(new, as_moments(part))
+        before, after = self.update(new)
         changed = [(*w, False) for w in after.values() if before.get(w[0]) != w] + [(*w, True) for i, w in before.items() if i not in after]
         if changed:
             table = pd.DataFrame(changed, columns=["request_id", "opened_ms", "hits", "removed"])
@@ -118,6 +128,18 @@ def window_changes(requests: DataFrame, store: DataFrame, ttl_seconds: int = sch
     return known.groupBy("uuid").transformWithStateInPandas(WindowKeeper(ttl_seconds * 1000), CHANGES, outputMode="Update", timeMode="None")
 
 
+def start_keyed(changes: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream whose state needs :data:`STATE_STORE`; other streams of the session keep their setting."""
+    conf, (setting, provider) = changes.sparkSession.conf, STATE_STORE
+    earlier = conf.get(setting)
+    conf.set(setting, provider)
+    try:
+        writer = changes.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        conf.set(setting, earlier)
+
+
 class CacheWindowStream:
     """Publish window changes after each batch to the table ``out_path``, from which :meth:`current` reads the windows that hold."""
 
@@ -131,15 +153,7 @@ class CacheWindowStream:
     def start(self, requests: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start or resume the stream; ids' chunks and the position in the input lie in ``checkpoint``."""
         self.spark.createDataFrame([], f"{CHANGES}, batch_id long").write.mode("append").parquet(self.out_path)
-        setting, provider = STATE_STORE
-        earlier = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, provider)
-        try:
-            writer = window_changes(requests, self.store, self.ttl_seconds).writeStream.outputMode("update").foreachBatch(self.publish)
-            writer = writer.option("checkpointLocation", checkpoint)
-            return (writer.trigger(availableNow=True) if available_now else writer).start()
-        finally:
-            self.spark.conf.set(setting, earlier)
+        return start_keyed(window_changes(requests, self.store, self.ttl_seconds), self.publish, checkpoint, available_now)
 
     def current(self) -> DataFrame:
         """(request_id, uuid, opened_ms, expires_ms, hits) of all windows as of the last batch."""

@@ -1,115 +1,106 @@
 """Streaming cache labels: a live request log labelled hit or miss per id.
 
-A request may arrive after requests with a later time, and then changes the
-labels of its id from its own time on. Each micro-batch therefore relabels
-only the ids it touches, from the earliest new request time of each id:
-
-* the state entering that time is the expiry of the id's latest miss before
-  it, read from the committed labels (a miss at ``m`` opens ``[m, m + ttl)``);
-* all requests of the id from that time on (earlier batches' and new ones)
-  go through the same window scan as the batch job, seeded with that expiry;
-* the new labels are committed under the batch id. The output table holds,
-  per request id, the label of the latest batch that wrote it (an upsert).
-
-After every micro-batch the running totals are committed too.
+A request may arrive after requests with a later time, and then changes the labels of its id from its own time on. Each
+id's windows are kept as keyed state (:mod:`roadpulse.streaming.cache_windows`). A request is a miss if it opens a window or
+if the store doesn't hold its id. So a batch gives the labels of its own requests, and of earlier ones that
+open a window no longer, or only now.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
-from roadpulse.operators import lookup as L
-from roadpulse.streaming.feed import _trigger, latest_per_key
-from roadpulse.streaming.ledger import BatchLedger
-
-LABEL_LEDGER_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType(), False),      # 'req', 'label' or 'tally'
-    T.StructField("request_id", T.LongType(), True),
-    T.StructField("uuid", T.StringType(), True),
-    T.StructField("ts_ms", T.LongType(), True),
-    T.StructField("found", T.BooleanType(), True),
-    T.StructField("http_status", T.IntegerType(), True),
-    T.StructField("status", T.StringType(), True),
-    T.StructField("hits", T.LongType(), True),
-    T.StructField("misses", T.LongType(), True),
-    T.StructField("not_found", T.LongType(), True),
-])
-
-LABEL_COLUMNS = ["request_id", "uuid", "ts_ms", "found", "http_status", "status"]
-
-
-def _label_batch(batch: DataFrame, prior: DataFrame, store_ids: DataFrame, ttl_ms: int) -> DataFrame:
-    reqs_before = prior.where(F.col("kind") == "req").select("request_id", "uuid", "ts_ms")
-    labels_before = latest_per_key(prior.where(F.col("kind") == "label").select("batch_id", *LABEL_COLUMNS), ["request_id"])
-    new = batch.select("request_id", "uuid", "ts_ms").join(reqs_before.select("request_id"), "request_id", "left_anti")
-    new_found = new.join(store_ids, "uuid", "left_semi")
-    start = new_found.groupBy("uuid").agg(F.min("ts_ms").alias("t0"))
-    everything = reqs_before.unionByName(new)
-    redo = everything.join(start, "uuid").where(F.col("ts_ms") >= F.col("t0"))
-    entering = (
-        labels_before.where(F.col("found") & (F.col("status") == "miss"))
-        .join(start, "uuid")
-        .where(F.col("ts_ms") < F.col("t0"))
-        .groupBy("uuid")
-        .agg((F.max("ts_ms") + F.lit(ttl_ms)).alias("init_expiry"))
-    )
-    nodes = (
-        redo.groupBy("uuid", "ts_ms").agg(F.min("request_id").alias("rid"), F.count(F.lit(1)).alias("n"))
-        .join(entering, "uuid", "left")
-    )
-    opens = L.window_openings(nodes, [ttl_ms // 1000]).select(F.col("request_id").alias("opening_rid"), F.lit(True).alias("opens"))
-    relabelled = redo.join(opens, redo["request_id"] == opens["opening_rid"], "left").select(
-        F.lit("label").alias("kind"), "request_id", "uuid", "ts_ms", F.lit(True).alias("found"), F.lit(200).alias("http_status"),
-        F.when(F.col("opens"), "miss").otherwise("hit").alias("status"),
-    )
-    unknown = new.join(store_ids, "uuid", "left_anti").select(
-        F.lit("label").alias("kind"), "request_id", "uuid", "ts_ms", F.lit(False).alias("found"), F.lit(404).alias("http_status"),
-        F.lit("miss").alias("status"),
-    )
-    new_labels = relabelled.unionByName(unknown)
-    current = (
-        labels_before.join(new_labels.select("request_id"), "request_id", "left_anti")
-        .unionByName(new_labels.drop("kind"))
-    )
-    h = F.col("status") == "hit"
-    tally = current.agg(
-        F.count_if(h).alias("hits"),
-        F.count_if(~h).alias("misses"),
-        F.count_if(~h & (F.col("http_status") == 404)).alias("not_found"),
-    ).select(F.lit("tally").alias("kind"), "hits", "misses", "not_found")
-    req_rows = new.select(F.lit("req").alias("kind"), "request_id", "uuid", "ts_ms")
-    return req_rows.unionByName(new_labels, allowMissingColumns=True).unionByName(tally, allowMissingColumns=True)
+from roadpulse.streaming.cache_windows import WindowKeeper, as_moments, merge_moments, start_keyed
+
+#: ``is_new`` is false for a changed label of an earlier request.
+LABELS = "request_id long, uuid string, ts_ms long, found boolean, status string, is_new boolean"
+TOTALS = "batch_id long, hits long, misses long, not_found long"
+
+# Workers need no installed copy of the package, as the module's code travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class LabelKeeper(WindowKeeper):
+    """Labels of an id's new requests, and changed labels of earlier ones."""
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new, ids = np.zeros((3, 0), np.int64), []
+        for part in rows:
+            if not part["found"].iloc[0]:
+                yield self.labelled(part["request_id"], part["ts_ms"], key[0], "miss", True, found=False)
+                continue
+            new = merge_moments(new, as_moments(part))
+            ids.append(part[["request_id", "ts_ms"]])
+        if ids:
+            before, after = self.update(new)
+            opening = np.array(list(after), np.int64)
+            for part in ids:
+                yield self.labelled(part["request_id"], part["ts_ms"], key[0], np.where(part["request_id"].isin(opening), "miss", "hit"), True)
+            own = {i for part in ids for i in part["request_id"].tolist() if i in after or i in before}
+            for status, windows, others in (("miss", after, before), ("hit", before, after)):
+                changed = [w[:2] for i, w in windows.items() if i not in others and i not in own]
+                if changed:
+                    yield self.labelled(*zip(*changed), key[0], status, False)
+
+    @staticmethod
+    def labelled(request_id, ts_ms, uuid, status, is_new, found=True) -> pd.DataFrame:
+        return pd.DataFrame({"request_id": request_id, "uuid": uuid, "ts_ms": ts_ms, "found": found, "status": status, "is_new": is_new})
 
 
 class CacheLookupStream:
     """Label a stream of id lookups under a time-to-live, per id, with the
-    store held fixed; requests, labels and totals live in a ledger."""
-
-    def __init__(self, spark: SparkSession, store: DataFrame, state_dir: str,
-                 ttl_seconds: int = schemas.CACHE_TTL_SECONDS):
-        self.spark = spark
-        self.store_ids = store.select("uuid")
-        self.ttl_ms = int(ttl_seconds) * 1000
-        self.ledger = BatchLedger(spark, f"{state_dir}/labels", LABEL_LEDGER_SCHEMA)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.batch(batch_id) is None:
-            prior = self.ledger.before(batch_id)
-            self.ledger.write(_label_batch(batch, prior, self.store_ids, self.ttl_ms), batch_id)
+    store held fixed. Labels and totals are tables in ``out_dir``."""
+
+    def __init__(self, spark: SparkSession, store: DataFrame, out_dir: str, ttl_seconds: int = schemas.CACHE_TTL_SECONDS):
+        self.spark, self.ttl_ms = spark, int(ttl_seconds) * 1000
+        self.store_ids = store.select("uuid", F.lit(True).alias("held"))
+        self.labels_path, self.totals_path = f"{out_dir}/labels", f"{out_dir}/totals"
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Append a batch's labels and the totals so far. A batch that is repeated after a stop appends equal rows."""
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.mode("append").parquet(self.labels_path)
+        hit, added = F.col("status") == "hit", F.col("is_new")
+        written = self.spark.read.schema(f"{LABELS}, batch_id long").parquet(self.labels_path).where(F.col("batch_id") == batch_id)
+        change = written.dropDuplicates(["request_id"]).agg(
+            (F.count_if(hit) - F.count_if(~hit & ~added)).alias("hits"),
+            (F.count_if(~hit) - F.count_if(hit & ~added)).alias("misses"),
+            F.count_if(~F.col("found")).alias("not_found"),
+        )
+        earlier = self._totals(F.col("batch_id") < batch_id).select("hits", "misses", "not_found")
+        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("hits", "misses", "not_found")]
+        change.union(earlier).agg(*sums).select(F.lit(batch_id).cast("long").alias("batch_id"), "*").write.mode("append").parquet(self.totals_path)
+
+    def _totals(self, batches) -> DataFrame:
+        """The totals after the last of ``batches``: one row, or none."""
+        return self.spark.read.schema(TOTALS).parquet(self.totals_path).where(batches).orderBy(F.desc("batch_id")).limit(1)
 
     def start(self, requests_stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = requests_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        return _trigger(w, available_now).start()
+        """Start or resume the stream; ids' windows and the position in the input lie in ``checkpoint``."""
+        for schema, path in ((f"{LABELS}, batch_id long", self.labels_path), (TOTALS, self.totals_path)):
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        known = requests_stream.join(self.store_ids, "uuid", "left").select(
+            "uuid", "request_id", "ts_ms", F.coalesce("held", F.lit(False)).alias("found")
+        )
+        labels = known.groupBy("uuid").transformWithStateInPandas(LabelKeeper(self.ttl_ms), LABELS, outputMode="Update", timeMode="None")
+        return start_keyed(labels, self.publish, checkpoint, available_now)
 
     def labels(self) -> DataFrame:
         """The current label of every request read so far."""
-        rows = self.ledger.committed().where(F.col("kind") == "label").select("batch_id", *LABEL_COLUMNS)
-        return latest_per_key(rows, ["request_id"]).select(*LABEL_COLUMNS)
+        rows = self.spark.read.schema(f"{LABELS}, batch_id long").parquet(self.labels_path)
+        latest = rows.groupBy("request_id").agg(F.max_by(F.struct("uuid", "ts_ms", "found", "status"), "batch_id").alias("l"))
+        return latest.select("request_id", "l.uuid", "l.ts_ms", "l.found", F.when(F.col("l.found"), 200).otherwise(404).cast("int").alias("http_status"), "l.status")
 
     def tally(self) -> DataFrame:
-        """The totals published after the last committed micro-batch."""
-        return self.ledger.latest_batch().where(F.col("kind") == "tally").select("hits", "misses", "not_found")
+        """The totals published after the last batch."""
+        zeros = self.spark.createDataFrame([(-1, 0, 0, 0)], TOTALS)
+        return self._totals(F.lit(True)).union(zeros).orderBy(F.desc("batch_id")).limit(1).select("hits", "misses", "not_found")
