@@ -9,8 +9,11 @@ are looked at; length and position then bound the possible overlap before it is
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +39,8 @@ NOTICES = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
+#: A text matches a notice if it holds at least this part of its distinct words.
 MIN_CONTAINMENT = 0.85
-#: Words per block; blocks begin at every half block, so a notice of up to half a block is always whole in one.
-BLOCK_WORDS = 64
 
 #: Lower-cases A-Z and blanks what ends a word: all of ASCII but digits and letters.
 _PLAIN = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -78,42 +80,84 @@ def find_phrases(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[i
     return found
 
 
+class Place(NamedTuple):
+    """Where a notice stands: its first and last word in the text, and how many of its distinct words lie between."""
+
+    start: int
+    end: int
+    held: int
+
+    def density(self) -> float:
+        return self.held / (self.end - self.start + 1)
+
+    def covers_most_of(self, other: Place) -> bool:
+        return 2 * (min(self.end, other.end) - max(self.start, other.start) + 1) > other.end - other.start + 1
+
+
 class NoticeIndex:
-    """The notices' words in one global order, and for each notice's rarest words where they stand in it."""
+    """The notices' words in one global order, and the rarest words of each.
+
+    A block of text matches a notice if it holds at least ``min_containment`` of the notice's distinct words, among them those
+    that tell it from a notice which is as similar; blocks are as much longer than the notice.
+    """
 
     def __init__(self, notices: Mapping[str, str], frequency: Mapping[bytes, int], min_containment: float = MIN_CONTAINMENT):
-        self.order = {w: i for i, w in enumerate(sorted({w for x in notices.values() for w in plain_words(x)}, key=lambda w: (frequency.get(w, 0), w)))}
-        self.notices = {label: sorted(set(plain_words(x)), key=self.order.__getitem__) for label, x in notices.items()}
-        if any(len(x) > BLOCK_WORDS // 2 for x in self.notices.values()):
-            raise ValueError(f"a notice may have {BLOCK_WORDS // 2} distinct words at most")
+        words = {label: plain_words(x) for label, x in notices.items()}
+        rank = {w: i for i, w in enumerate(sorted({w for x in words.values() for w in x}, key=lambda w: (frequency.get(w, 0), w)))}
+        self.notices = {label: frozenset(x) for label, x in words.items()}
         self.needed = {label: ceil(min_containment * len(x) - 1e-9) for label, x in self.notices.items()}
-        self.rare: dict[bytes, list[tuple[str, int]]] = {}
-        for label, ordered in self.notices.items():
-            for i, word in enumerate(ordered[: len(ordered) - self.needed[label] + 1]):
-                self.rare.setdefault(word, []).append((label, i))
-        self.rare_words = frozenset(self.rare)
+        self.width = {label: ceil(len(x) / min_containment - 1e-9) for label, x in words.items()}
+        self.telling = {
+            label: frozenset().union(*(x - y for other, y in self.notices.items() if other != label and len(x & y) >= self.needed[label]))
+            for label, x in self.notices.items()
+        }
+        self.rare: dict[bytes, list[str]] = {}
+        for label, x in self.notices.items():
+            for word in sorted(x, key=rank.__getitem__)[: len(x) - self.needed[label] + 1]:
+                self.rare.setdefault(word, []).append(label)
+        self.rare_words, self.known = frozenset(self.rare), frozenset(rank)
+
+    def places(self, words: list[bytes]) -> dict[str, list[Place]]:
+        """All blocks of ``words`` that match a notice, by label: for each last word the longest block without needless words before it."""
+        found: dict[str, list[Place]] = {}
+        if self.rare_words.isdisjoint(words):
+            return found
+        known = [(i, w) for i, w in enumerate(words) if w in self.known]
+        around: dict[str, list[int]] = {}
+        for i, w in known:
+            for label in self.rare.get(w, ()):
+                around.setdefault(label, []).append(i)
+        for label, rare in around.items():
+            own, width, held, block = self.notices[label], self.width[label], Counter(), deque()
+            for i, w in known:
+                # A match holds a rare word, so blocks that are too far from any can't match.
+                near = bisect_left(rare, i - width + 1)
+                if w not in own or near == len(rare) or rare[near] >= i + width:
+                    continue
+                block.append((i, w))
+                held[w] += 1
+                while block[0][0] <= i - width or held[block[0][1]] > 1:
+                    first = block.popleft()[1]
+                    held[first] -= 1
+                    if not held[first]:
+                        del held[first]
+                if len(held) >= self.needed[label] and self.telling[label] <= held.keys():
+                    found.setdefault(label, []).append(Place(block[0][0], i, len(held)))
+        return found
 
     def match(self, words: list[bytes]) -> dict[str, float]:
-        """Labels of the notices that a block of ``words`` contains, with the best containment of each."""
+        """Labels of the notices that ``words`` contain, with the best containment of each.
+
+        Where two notices match at the same place, as "attribution noncommercial" and plain "attribution" do, the one with fewer
+        foreign words between its own counts.
+        """
+        places = self.places(words)
+        rivals = {label: [y for other, ys in places.items() if other != label for y in ys] for label in places}
         found: dict[str, float] = {}
-        if self.rare_words.isdisjoint(words):
-            return found
-        half = BLOCK_WORDS // 2
-        starts = {max(0, i // half - back) * half for i, w in enumerate(words) if w in self.rare_words for back in (0, 1)}
-        for start in starts:
-            block = sorted((w for w in set(words[start : start + BLOCK_WORDS]) if w in self.order), key=self.order.__getitem__)
-            best: dict[str, int] = {}
-            for at, word in enumerate(block):
-                for label, i in self.rare.get(word, ()):
-                    # Words before this one can't match any more: the first shared word is met first.
-                    possible = min(len(self.notices[label]) - i, len(block) - at)
-                    if label not in best and possible >= self.needed[label]:
-                        best[label] = len(set(self.notices[label]).intersection(block))
-            held = {x: set(self.notices[x]).intersection(block) for x, n in best.items() if n >= self.needed[x]}
-            for label, own in held.items():
-                # "attribution noncommercial" also holds nearly all words of plain "attribution".
-                if not any(own < other for other in held.values()):
-                    found[label] = max(found.get(label, 0.0), len(own) / len(self.notices[label]))
+        for label, own in places.items():
+            for x in own:
+                if not any(y.density() > x.density() and y.covers_most_of(x) for y in rivals[label]):
+                    found[label] = max(found.get(label, 0.0), x.held / len(self.notices[label]))
         return found
 
 

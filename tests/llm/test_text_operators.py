@@ -271,6 +271,28 @@ def test_license_notices(spark):
     assert all(r.labels == "" and r.score == 0 for d, r in got.items() if d not in (20, 21))
 
 
+def test_each_license_notice_gives_its_own_label():
+    index = license_notices.NoticeIndex(license_notices.NOTICES, {})
+    words = {label: license_notices.plain_words(x) for label, x in license_notices.NOTICES.items()}
+    for label, x in words.items():
+        assert index.match(x) == {label: 1.0}
+        for other, y in words.items():
+            assert set(index.match([*x, b"or", *y])) == {label, other}, (label, other)
+
+
+def test_license_blocks_match_every_window():
+    rng = random.Random(8)
+    index = license_notices.NoticeIndex({"one": "a b c d e f g", "two": "a b c d e f h", "long": " ".join(f"w{i % 45}" for i in range(60))}, {b"a": 5, b"b": 3})
+    for _ in range(300):
+        words = [rng.choice("aabbccddeeffghx").encode() for _ in range(40)] + [b"w%d" % i for i in range(45) if rng.random() < 0.9]
+        expected = set()
+        for label, own in index.notices.items():
+            blocks = (own.intersection(words[i : i + index.width[label]]) for i in range(len(words)))
+            if any(len(x) >= index.needed[label] and index.telling[label] <= x for x in blocks):
+                expected.add(label)
+        assert set(index.places(words)) == expected
+
+
 def test_shards_are_even_and_mostly_stay(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = shard_table.fill_slots(names, 10_007), shard_table.fill_slots(names[:-1], 10_007)
