@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+from base64 import b32decode
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -37,8 +38,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _ARCHIVE = "name string, content binary"
 _RECORD = pa.schema(
     [
-        ("archive", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
-        ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
+        ("archive", pa.string()), ("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+        ("refers_to_id", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
     ]
 )
 
@@ -107,25 +108,44 @@ def _headers(raw: bytes, first: bytes) -> tuple[dict[str, str], bytes]:
     lines = head.split(b"\r\n")
     if not found or not lines[0].startswith(first):
         raise ValueError(f"not headers of {first.decode()}: {raw[:60]!r}")
-    pairs = (x.decode().partition(":") for x in lines[1:])
+    pairs = (x.decode(errors="replace").partition(":") for x in lines[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, rest
 
 
+def _sha1(digest: str | None) -> str | None:
+    """A ``sha1:`` digest in lower-case hex, whether it is written in hex or base 32; null for others."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 def parse_record(record: bytes) -> dict:
-    """The fields of one record; ``ValueError`` where headers, lengths or digest don't fit together."""
+    """The fields of one record; ``ValueError`` where headers, lengths or digest don't fit together.
+
+    The payload is what follows the HTTP headers of a response, and the whole block of records of other types (``warcinfo``,
+    ``request``, ``metadata`` ...); a revisit has none. ``page_id`` and ``refers_to`` are null unless this module wrote the ids.
+    """
     head, rest = _headers(record, b"WARC/1.")
-    kind, size = head["warc-type"], int(head["content-length"])
+    kind, size, record_id = head["warc-type"], int(head["content-length"]), head["warc-record-id"].strip("<>")
     if len(rest) != size + 4 or not rest.endswith(b"\r\n\r\n"):
-        raise ValueError(f"{head['warc-record-id']}: Content-Length is {size}, the block has {len(rest) - 4} bytes")
-    http, payload = _headers(rest[:size], b"HTTP/")
-    digest = head["warc-payload-digest"].removeprefix("sha1:")
-    if kind == "response" and (len(payload) != int(http["content-length"]) or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"{head['warc-record-id']}: the payload doesn't fit its length or digest")
-    page = lambda value: int(x) if value and (x := value.strip("<>").removeprefix(PAGE_URN)) else None
+        raise ValueError(f"{record_id}: Content-Length is {size}, the block has {len(rest) - 4} bytes")
+    payload, length = rest[:size], size
+    if kind in ("response", "revisit") and head.get("content-type", "").startswith("application/http") and size:
+        http, payload = _headers(payload, b"HTTP/")
+        length = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+    digest = _sha1(head.get("warc-payload-digest"))
+    if kind == "response":
+        found = hashlib.sha1(payload).hexdigest()
+        if digest not in (None, found) or length not in (None, len(payload)) and "warc-truncated" not in head:
+            raise ValueError(f"{record_id}: the payload doesn't fit its length or digest")
+        digest, length = found, len(payload)
+    page = lambda value: int(x) if value.startswith(PAGE_URN) and (x := value.removeprefix(PAGE_URN)) else None
+    refers_to = head.get("warc-refers-to", "").strip("<>")
     return {
-        "page_id": page(head["warc-record-id"]), "url": head.get("warc-target-uri"), "record_type": kind,
-        "refers_to": page(head.get("warc-refers-to")), "payload_bytes": int(http["content-length"]),
-        "payload_digest": digest, "payload": payload if kind == "response" else None,
+        "record_id": record_id, "page_id": page(record_id), "url": head.get("warc-target-uri"), "record_type": kind,
+        "refers_to_id": refers_to or None, "refers_to": page(refers_to), "payload_bytes": length, "payload_digest": digest,
+        "payload": None if kind == "revisit" else payload,
     }
 
 
@@ -173,7 +193,10 @@ def write_archives(pages: DataFrame, date: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the archives (columns ``name`` and ``content``); a broken one fails the read."""
+    """Every record of the archives (columns ``name`` and ``content``), see :func:`parse_record`; a broken one fails the read.
+
+    Archives of other programs may hold any types of records. A table without archives gives no rows.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

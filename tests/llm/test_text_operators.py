@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -9,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -271,6 +273,32 @@ def test_license_notices(spark):
     assert all(r.labels == "" and r.score == 0 for d, r in got.items() if d not in (20, 21))
 
 
+def test_ordinary_archives_are_read_in_full(spark):
+    def record(kind, name, block, *headers):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *headers, f"Content-Length: {len(block)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    # A made-up archive, as crawlers write them.
+    page, http = b"<p>caf\xe9</p>", b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n"
+    digest = base64.b32encode(hashlib.sha1(page).digest()).decode()
+    kind = "Content-Type: application/http; msgtype=response"
+    records = [
+        record("warcinfo", "a", b"software: test\r\n", "Content-Type: application/warc-fields"),
+        record("request", "b", b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI: http://example.org/", "Content-Type: application/http; msgtype=request"),
+        record("response", "c", http + page, "WARC-Target-URI: http://example.org/", kind, f"WARC-Payload-Digest: sha1:{digest}"),
+        record("response", "d", http + page, kind),
+        record("revisit", "e", http, kind, "WARC-Refers-To: <urn:uuid:c>"),
+    ]
+    archives = spark.createDataFrame([("x.warc.zst", bytearray(b"".join(map(zstandard.compress, records))))], "name string, content binary")
+    got = {r.record_id[-1]: r for r in warc_archives.read_archives(archives).collect()}
+    assert {k: r.record_type for k, r in got.items()} == {"a": "warcinfo", "b": "request", "c": "response", "d": "response", "e": "revisit"}
+    assert bytes(got["c"].payload) == page and got["c"].payload_digest == got["d"].payload_digest == hashlib.sha1(page).hexdigest()
+    assert got["e"].refers_to_id == "urn:uuid:c" and got["e"].payload is None and {r.page_id for r in got.values()} == {None}
+    with pytest.raises(ValueError):
+        warc_archives.parse_record(records[2].replace(b"<p>", b"<b>"))
+    assert warc_archives.read_archives(archives.where("false")).count() == 0
+
+
 def test_each_license_notice_gives_its_own_label():
     index = license_notices.NoticeIndex(license_notices.NOTICES, {})
     words = {label: license_notices.plain_words(x) for label, x in license_notices.NOTICES.items()}
