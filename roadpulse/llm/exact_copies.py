@@ -19,8 +19,8 @@ from roadpulse.llm.rows import SPACE_RUN, stored
 from roadpulse.sources.tables import read_table
 
 BUCKET_DIGESTS = 50_000
-#: What a slot stores besides the digest: id and row number of the copy that stays, and the group's size.
-_WINNER = ("keep_id", "keep_row", "group_size")
+#: What a slot stores besides the digest: id, length, load and row number of the copy that stays, and the group's size.
+_WINNER = ("keep_id", "keep_chars", "keep_load", "keep_row", "group_size")
 _INDEX = pa.schema(
     [("bucket", pa.int32()), ("levels", pa.list_(pa.binary())), ("digests", pa.binary()), *((x, pa.list_(pa.int64())) for x in _WINNER)]
 )
@@ -83,17 +83,20 @@ def _unpack(packed: bytes) -> np.ndarray:
     return bits[: len(bits) - (8 - packed[-1]) % 8]
 
 
-def _look_up(groups: pa.Table, index: pa.Table) -> pa.Table:
-    """Members get what their slot says; the others keep what their own group says."""
-    found = groups.select(["digest", *_WINNER])
-    if groups.num_rows == 0 or index.num_rows == 0:
-        return found
-    entry, keys = {c: index[c][0] for c in index.column_names}, _keys(b"".join(groups["digest"].to_pylist()))
+_FOUND = "digest binary, member boolean, " + ", ".join(f"{x} bigint" for x in _WINNER)
+
+
+def _look_up(asked: pa.Table, index: pa.Table) -> pa.Table:
+    """Whether the index holds each digest asked for, and what its slot says."""
+    digests = asked["digest"]
+    if asked.num_rows == 0 or index.num_rows == 0:
+        nothing = pa.nulls(asked.num_rows, pa.int64())
+        return pa.table([digests, pa.array(np.zeros(asked.num_rows, bool)), *[nothing] * len(_WINNER)], ["digest", "member", *_WINNER])
+    entry, keys = {c: index[c][0] for c in index.column_names}, _keys(b"".join(digests.to_pylist()))
     slots = find_slots(keys, [_unpack(x.as_py()) for x in entry["levels"]])
-    member = (slots >= 0) & (_keys(entry["digests"].as_py())[slots] == keys).all(axis=1)
-    for i, of in enumerate(_WINNER, 1):
-        found = found.set_column(i, of, pc.if_else(pa.array(member), entry[of].values.take(slots.clip(0)), found[of]))
-    return found
+    member = pa.array((slots >= 0) & (_keys(entry["digests"].as_py())[slots] == keys).all(axis=1))
+    winners = [pc.if_else(member, entry[of].values.take(pa.array(slots.clip(0))), None) for of in _WINNER]
+    return pa.table([digests, member, *winners], ["digest", "member", *_WINNER])
 
 
 def text_digest(text: Column) -> Column:
@@ -101,9 +104,10 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), SPACE_RUN, ""), 256))
 
 
-def digest_rows(docs: DataFrame) -> DataFrame:
-    """Number, id, length in code points and digest of each row, written once."""
+def digest_rows(docs: DataFrame, load: int = 0) -> DataFrame:
+    """Number, id, length in code points and digest of each row, written once. ``load`` tells the rows of several loads apart."""
     numbered = docs.select(
+        F.lit(load).cast("bigint").alias("load"),
         F.monotonically_increasing_id().alias("row_no"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).cast("bigint").alias("n_chars"),
@@ -112,14 +116,25 @@ def digest_rows(docs: DataFrame) -> DataFrame:
     return stored(docs.sparkSession, numbered, "digests")
 
 
-def group_copies(rows: DataFrame) -> DataFrame:
+def merge_groups(groups: DataFrame) -> DataFrame:
     """One row per distinct digest: the longest copy, among equals the smallest id, and the group's size.
 
-    Rows without an id come last, and of rows equal in all this the first one read stays.
+    Copies without an id come last, and of copies equal in all this the first one read stays.
+    """
+    best = F.min(F.struct((-F.col("keep_chars")).alias("less"), F.col("keep_id").isNull().alias("no_id"), "keep_id", "keep_load", "keep_row"))
+    merged = groups.groupBy("digest").agg(best.alias("best"), F.sum("group_size").alias("group_size"))
+    return merged.select("digest", "best.keep_id", (-F.col("best.less")).alias("keep_chars"), "best.keep_load", "best.keep_row", "group_size")
+
+
+def group_copies(rows: DataFrame) -> DataFrame:
+    """The groups (see :func:`merge_groups`) of the rows of :func:`digest_rows`.
+
+    Groups of a later load are joined to earlier ones by merging their union.
     """
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_no"))
-    grouped = rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-    return grouped.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.row_no").alias("keep_row"), "group_size")
+    return merge_groups(rows.select(
+        "digest", F.col("doc_id").alias("keep_id"), F.col("n_chars").alias("keep_chars"), F.col("load").alias("keep_load"),
+        F.col("row_no").alias("keep_row"), F.lit(1).cast("bigint").alias("group_size"),
+    ))
 
 
 def _bucketed(groups: DataFrame, buckets: int) -> DataFrame:
@@ -134,13 +149,17 @@ def build_index(groups: DataFrame, buckets: int) -> DataFrame:
 def mark_copies(rows: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
     """``rows`` with ``keep_id``, ``group_size`` and ``kept``.
 
-    ``index`` covers what has been loaded so far; where that includes ``rows`` themselves, the
-    winner may be one of them. Only one row per distinct digest is looked up, however many
-    copies there are.
+    Each distinct digest is looked up in ``index`` once, and its slot names the copy that stays. Only texts that the
+    index lacks are grouped among themselves. An index over all loads gives what one run over all their rows would; with
+    one that lacks ``rows``, copies of earlier texts go.
     """
-    asked = _bucketed(group_copies(rows), buckets)
-    found = asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(_look_up, "digest binary, keep_id bigint, keep_row bigint, group_size bigint")
-    return rows.join(found, "digest").withColumn("kept", F.col("row_no") == F.col("keep_row"))
+    asked = _bucketed(rows.select("digest").distinct(), buckets)
+    found = asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(_look_up, _FOUND)
+    found = stored(rows.sparkSession, found, "looked-up")
+    lacking = group_copies(rows.join(found.where("not member").select("digest"), "digest", "left_semi"))
+    winners = found.where("member").drop("member").unionByName(lacking)
+    kept = (F.col("load") == F.col("keep_load")) & (F.col("row_no") == F.col("keep_row"))
+    return rows.join(winners, "digest").withColumn("kept", kept)
 
 
 def exact_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:

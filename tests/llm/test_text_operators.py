@@ -208,12 +208,28 @@ def test_exact_copies(spark):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in marked.collect()} == {
         3: (4, 3, False), 4: (4, 3, True), 5: (4, 3, False), 2: (2, 1, True), 1: (7, 2, False), 7: (7, 2, True), 8: (8, 1, True),
     }
+    # Without the index, nothing is known of the texts in it.
+    empty = exact_copies.build_index(groups.where("false"), 3)
+    assert {r.doc_id: r.keep_id for r in exact_copies.mark_copies(rows.where("doc_id in (3, 5)"), empty, 3).collect()} == {3: 5, 5: 5}
     # Texts that an older index doesn't hold are grouped among themselves.
     old = exact_copies.build_index(exact_copies.group_copies(exact_copies.digest_rows(table(spark, [(100, "a b")]))), 3)
-    later = exact_copies.mark_copies(exact_copies.digest_rows(table(spark, [(200, "ab"), (201, "new"), (202, "new")])), old, 3)
+    later = exact_copies.mark_copies(exact_copies.digest_rows(table(spark, [(200, "ab"), (201, "new"), (202, "new")]), 1), old, 3)
     assert {r.doc_id: (r.keep_id, r.kept) for r in later.collect()} == {200: (100, False), 201: (201, True), 202: (201, False)}
 
 
+def test_exact_copies_of_two_loads_equal_one_run_over_both(spark):
+    rng = random.Random(6)
+    texts = [(i, "".join(rng.choice("ab ") for _ in range(rng.randint(0, 5)))) for i in range(300)]
+    marked = lambda rows, groups: {
+        r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_copies.mark_copies(rows, exact_copies.build_index(groups, 2), 2).collect()
+    }
+    whole = exact_copies.digest_rows(table(spark, texts))
+    # Both loads number their rows from 0.
+    first, second = (exact_copies.digest_rows(table(spark, texts[half::2]), half) for half in (0, 1))
+    groups = exact_copies.merge_groups(exact_copies.group_copies(first).union(exact_copies.group_copies(second)))
+    assert marked(first, groups) | marked(second, groups) == marked(whole, exact_copies.group_copies(whole))
+
+
 def test_word_pieces_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ODD + [(20, "Don't STOP<|endoftext|>ΑΣ İstanbul 42"), (21, "\x1c ½ ﬁ ǅ"), (22, "العربية हिन्दी")]
