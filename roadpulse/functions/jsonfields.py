@@ -104,8 +104,10 @@ def json_envelope(status: Column, doc: Column) -> Column:
     )
 
 
-#: A string, a number, or what lies between them, in JSON text.
-_TOKEN = r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+#: A string, a number, or what lies between them, in JSON text without escaped quotes.
+_TOKEN = r'"[^"]*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+#: Escaped backslashes and quotes, and characters that JSON text can't hold to stand for them.
+_ESCAPES = {"\\\\": "\x01", '\\"': "\x02"}
 
 
 def same_json(text: Column) -> Column:
@@ -119,5 +121,11 @@ def same_json(text: Column) -> Column:
         plain = F.coalesce(F.regexp_replace(held[0], r"\.?0+$", ""), held[1], token)
         return F.when(token.rlike(r"^-?[0-9].*[eE.]"), plain).otherwise(token)
 
-    respelt = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), spelt), "")
+    # With escapes out of the way, a string of any length is matched in one step of the pattern.
+    plain_quotes = text
+    for escape, mark in _ESCAPES.items():
+        plain_quotes = F.replace(plain_quotes, F.lit(escape), F.lit(mark))
+    respelt = F.array_join(F.transform(F.regexp_extract_all(plain_quotes, F.lit(_TOKEN), F.lit(0)), spelt), "")
+    for escape, mark in _ESCAPES.items():
+        respelt = F.replace(respelt, F.lit(mark), F.lit(escape))
     return F.when(text.rlike(r"[0-9.][eE][0-9+-]|\.[0-9]*0(?![0-9])"), respelt).otherwise(text)

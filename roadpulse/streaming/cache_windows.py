@@ -21,8 +21,11 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from roadpulse import schemas
 
 CHANGES = "request_id long, uuid string, opened_ms long, expires_ms long, hits long, removed boolean"
-#: The state store that keeps each chunk as an entry of its own.
-STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+#: The state store that keeps each chunk as an entry of its own, and saves a batch's changes instead of all entries.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 #: A window that may reach into the next chunk: opening request, its time, hits so far.
 Window = tuple[int, int, int]
@@ -130,14 +133,16 @@ def window_changes(requests: DataFrame, store: DataFrame, ttl_seconds: int = sch
 
 def start_keyed(changes: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     """Start a stream whose state needs :data:`STATE_STORE`; other streams of the session keep their setting."""
-    conf, (setting, provider) = changes.sparkSession.conf, STATE_STORE
-    earlier = conf.get(setting)
-    conf.set(setting, provider)
+    conf = changes.sparkSession.conf
+    earlier = {setting: conf.get(setting, None) for setting in STATE_STORE}
     try:
+        for setting, value in STATE_STORE.items():
+            conf.set(setting, value)
         writer = changes.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
         return (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
-        conf.set(setting, earlier)
+        for setting, value in earlier.items():
+            conf.unset(setting) if value is None else conf.set(setting, value)
 
 
 class CacheWindowStream:

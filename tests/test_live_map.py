@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.functions import parse_json, same_json
 from roadpulse.operators import live_map
 from roadpulse.operators.polls import dropped_alert_versions
 from roadpulse.plans import live_map as jobs
@@ -118,6 +119,15 @@ def test_versions_that_spell_numbers_differently_are_one(spark):
     assert (row.occurrences, row.versions, row.dropped_versions) == (7, 3, 2)
 
 
+def test_number_spelling_in_long_texts_with_escapes(spark):
+    long = json.dumps('say "1.0" \\\\ or \\ 2.50\n' * 20_000)
+    docs = ['{"n":%s,"s":%s}' % (n, long) for n in ("2", "2.0", "2e0", "-2.50", "-2.5")]
+    rows = spark.createDataFrame([(x,) for x in docs], "doc string")
+    text = same_json(F.to_json(parse_json(F.col("doc"))))
+    found = [r[0] for r in rows.select(text).collect()]
+    assert found[0] == found[1] == found[2] and found[3] == found[4] and json.loads(found[1]) == json.loads(docs[1])
+
+
 def test_sorted_store_keeps_ids_together_and_can_grow(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(store, "ROW_GROUP_BYTES", 20_000)
     rows = [(f"id{i * 7919 % 5000:05}", i, 0, f'{{"n": {i}}}') for i in range(5000)] + [("ID1", 1, 1, "not json"), ("id1 ", 1, 2, "")]
