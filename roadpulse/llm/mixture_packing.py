@@ -2,8 +2,8 @@
 
 Every source has a queue. Queues are served by deficit round-robin: in each window a source may
 place its share of the window's tokens, and what it could not place or placed too much is
-carried into the next window, also from one lane (a part that one task packs) to the next. A
-document is cut into pieces whose sizes are powers of two, so pieces of equal size
+carried into the next window, also from one lane (a part that one task packs) to the next. Once a
+source runs out, the others share what it leaves. A document is cut into pieces whose sizes are powers of two, so pieces of equal size
 combine into full sequences without padding, like carries in binary addition.
 """
 
@@ -91,35 +91,36 @@ def cut_documents(docs: DataFrame, path: str) -> DataFrame:
 
 
 def serve_queues(pieces: DataFrame, shares: Mapping[str, float] | None = None) -> DataFrame:
-    """``pieces`` with their lane and the window in which their source's queue places them.
+    """``pieces`` with the window in which their source's queue places them, and that window's lane.
 
-    ``shares`` gives each source's share of the tokens (missing ones get none until the others
-    run out); by default it is what the source holds of the collection.
+    ``shares`` gives sources' parts of every window. A source that runs out leaves its part to the others in
+    proportion, and sources without a share come after all that have one. Without ``shares``, each
+    source gets what it holds of the collection. A queue goes on from window to window and from lane to
+    lane where it stopped, so what a window lacks or has too much of is made up for in the next.
     """
+    wanted = {source: float(share) for source, share in (shares or {}).items() if share > 0}
     total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(max(1, round(total / LANE_TOKENS)))))
-    held = laned.groupBy("lane", "source").agg(F.sum("length").alias("held"))
-    if shares is None:
-        share = held.groupBy("source").agg((F.sum("held") / F.lit(max(1, total))).alias("share"))
-    else:
-        share = pieces.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], "source string, share double")
-    lanes = held.groupBy("lane").agg(F.sum("held").alias("lane_held"))
-    earlier = lambda by, of: F.coalesce(F.sum(of).over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lanes = lanes.select("lane", earlier(Window.orderBy("lane"), "lane_held").alias("before"))
-    credit = (
-        held.join(lanes, "lane")
-        .join(share.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
-        .withColumn("share", F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(1e-9)))
-        .select(
-            F.col("lane").alias("in_lane"), F.col("source").alias("of"), "share",
-            # What the source is still owed after the lanes before this one.
-            (F.col("share") * F.col("before") - earlier(Window.partitionBy("source").orderBy("lane"), "held")).alias("owed"),
-        )
-    )
-    queue = Window.partitionBy("lane", "source").orderBy(F.xxhash64(F.lit("queue"), "doc_id"), "doc_id", "start")
-    matched = laned.join(credit, (F.col("lane") == F.col("in_lane")) & F.col("source").eqNullSafe(F.col("of")))
-    placed = F.sum("length").over(queue.rowsBetween(Window.unboundedPreceding, 0))
-    return matched.withColumn("window", F.ceil((placed - F.col("owed")) / (F.col("share") * WINDOW_TOKENS))).drop("in_lane", "of")
+    # A queue's order is by hash, so that its parts can be counted side by side.
+    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(max(1, round(total / LANE_TOKENS)))))
+    held = parted.groupBy("part", "source").agg(F.sum("length").alias("held"))
+    queue = Window.partitionBy("source")
+    earlier = F.coalesce(F.sum("held").over(queue.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    queues = held.select(F.col("part").alias("in_part"), F.col("source").alias("of"), earlier.alias("before"), F.sum("held").over(queue).alias("supply"))
+    within = Window.partitionBy("part", "source").orderBy(F.xxhash64(F.lit("queue"), "doc_id"), "doc_id", "start")
+    placed = F.coalesce(F.sum("length").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    matched = parted.join(queues, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("of")))
+    position = placed + F.col("before")
+
+    # One row for each source named by the caller.
+    supply = {r["source"]: r["supply"] for r in held.where(F.col("source").isin(list(wanted))).groupBy("source").agg(F.sum("held").alias("supply")).collect()} if wanted else {}
+    first = sum(supply.values())
+    served = first + position * F.lit(float(total - first)) / F.col("supply")
+    for source in supply:
+        # When this source has placed so much, every other one has placed its own share, or all that it had.
+        others = [F.least(position * F.lit(wanted[x] / wanted[source]), F.lit(float(supply[x]))) for x in supply]
+        served = F.when(F.col("source") == source, sum(others[1:], others[0])).otherwise(served)
+    window = F.floor(served / WINDOW_TOKENS)
+    return matched.withColumn("window", window).withColumn("lane", F.floor(F.col("window") * WINDOW_TOKENS / LANE_TOKENS)).drop("part", "in_part", "of", "before", "supply")
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -262,6 +263,40 @@ def test_packing_places_every_token_once(spark):
         assert size <= 2048 and size & (size - 1) == 0
 
 
+def test_packing_holds_chosen_shares_until_a_source_runs_out(spark, monkeypatch):
+    monkeypatch.setattr(mixture_packing, "WINDOW_TOKENS", 8 * 2048)
+    monkeypatch.setattr(mixture_packing, "LANE_TOKENS", 32 * 2048)
+    supply = {"a": 100, "b": 900, "c": 40, None: 20}
+    rows = [(i, source, 0, 1024, 0, 1024) for i, source in enumerate(x for x, n in supply.items() for _ in range(n))]
+    pieces = spark.createDataFrame(rows, mixture_packing._PIECES)
+    placed = mixture_packing.serve_queues(pieces, {"a": 0.5, "b": 0.5, "absent": 0.2, "c": 0}).collect()
+    windows = defaultdict(Counter)
+    for p in placed:
+        windows[p.window][p.source] += 1
+        assert p.lane == p.window // 4
+    assert len(placed) == len(rows) and len({p.lane for p in placed}) > 10
+    for number, found in windows.items():
+        if number < 12:  # a runs out in the window after these
+            assert found == {"a": 8, "b": 8}
+        elif 12 < number < 62:
+            assert found == {"b": 16}
+        elif number > 62:
+            assert abs(found["c"] - 2 * found[None]) <= 2 and not found["b"]
+    natural = defaultdict(Counter)
+    for p in mixture_packing.serve_queues(pieces).collect():
+        natural[p.window][p.source] += 1
+    assert all(abs(found[x] - n * 16 / len(rows)) <= 1 for found in list(natural.values())[:-1] for x, n in supply.items())
+
+
+def test_packed_pieces_hold_the_ids_of_their_documents(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = dict(ODD)
+    library = mixture_packing.load_tokens(path).library
+    for p in mixture_packing.pack(table(spark, ODD), path, {"a": 0.9, "b": 0.1}).collect():
+        ids = [*library.encode(texts[p.doc_id] or "", add_special_tokens=False).ids, 1][p.start : p.start + p.length]
+        assert p.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
 def test_archives_round_trip_and_reject_damage(spark):
     long = "page " * 400
     pages = [(1, "http://a/x y\n", long), (2, None, long), (3, "http://b", None), (4, "http://c", "short"), (5, "http://d", "short"), (None, "http://e", long)]
