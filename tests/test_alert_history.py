@@ -62,8 +62,7 @@ def test_versions_across_hours_late_and_repeated_responses(spark):
         alerts = [steady, *(rng.choice(spellings) % rng.choice("ab") for _ in range(rng.randrange(4)))]
         polls += [(poll_id, at, 200, f'{{"alerts":[{",".join(alerts)}]}}')] * rng.choice([1, 1, 2])
         found += [((at - EPOCH) // timedelta(microseconds=1), poll_id, pos, json.loads(x)) for pos, x in enumerate(alerts)]
-    names = ["poll_id", "fetched_at", "status_code", "body"]
-    table = spark.createDataFrame(polls, "poll_id long, fetched_at timestamp, status_code int, body string").select(*names)
+    table = spark.createDataFrame(polls, "poll_id long, fetched_at timestamp, status_code int, body string")
     got = rows_of(alert_history(hourly_runs(table)))
     assert got == expected_history(found)
     assert [r[:2] for r in got if r[0] == "steady"] == [("steady", 1), ("steady", 2)]
