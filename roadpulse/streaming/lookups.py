@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
-from roadpulse.streaming.cache_windows import WindowKeeper, as_moments, merge_moments, start_keyed
+from roadpulse.streaming.cache_windows import WindowKeeper, as_moments, by_id_group, start_keyed
 
 #: ``is_new`` is false for a changed label of an earlier request.
 LABELS = "request_id long, uuid string, ts_ms long, found boolean, status string, is_new boolean"
@@ -30,30 +30,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class LabelKeeper(WindowKeeper):
-    """Labels of an id's new requests, and changed labels of earlier ones."""
+    """Labels of new requests, and changed labels of earlier ones."""
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new, ids = np.zeros((3, 0), np.int64), []
+        known = []
         for part in rows:
-            if not part["found"].iloc[0]:
-                yield self.labelled(part["request_id"], part["ts_ms"], key[0], "miss", True, found=False)
-                continue
-            new = merge_moments(new, as_moments(part))
-            ids.append(part[["request_id", "ts_ms"]])
-        if ids:
-            before, after = self.update(new)
-            opening = np.array(list(after), np.int64)
-            for part in ids:
-                yield self.labelled(part["request_id"], part["ts_ms"], key[0], np.where(part["request_id"].isin(opening), "miss", "hit"), True)
-            own = {i for part in ids for i in part["request_id"].tolist() if i in after or i in before}
+            found = part["found"].to_numpy(bool)
+            if not found.all():
+                yield self.labelled(part[~found], "miss", True, found=False)
+            if found.any():
+                known.append(part.loc[found, ["request_id", "uuid", "ts_ms"]])
+        if known:
+            new = pd.concat(known)
+            before, after = self.update(as_moments(new))
+            yield self.labelled(new, np.where(new["request_id"].isin(after.index), "miss", "hit"), True)
             for status, windows, others in (("miss", after, before), ("hit", before, after)):
-                changed = [w[:2] for i, w in windows.items() if i not in others and i not in own]
-                if changed:
-                    yield self.labelled(*zip(*changed), key[0], status, False)
+                changed = windows[~windows.index.isin(others.index) & ~windows.index.isin(new["request_id"])]
+                if len(changed):
+                    yield self.labelled(changed.reset_index().rename(columns={"opened_ms": "ts_ms"}), status, False)
 
     @staticmethod
-    def labelled(request_id, ts_ms, uuid, status, is_new, found=True) -> pd.DataFrame:
-        return pd.DataFrame({"request_id": request_id, "uuid": uuid, "ts_ms": ts_ms, "found": found, "status": status, "is_new": is_new})
+    def labelled(requests: pd.DataFrame, status, is_new: bool, found: bool = True) -> pd.DataFrame:
+        return requests[["request_id", "uuid", "ts_ms"]].assign(found=found, status=status, is_new=is_new)
 
 
 class CacheLookupStream:
@@ -91,7 +89,7 @@ class CacheLookupStream:
         known = requests_stream.join(self.store_ids, "uuid", "left").select(
             "uuid", "request_id", "ts_ms", F.coalesce("held", F.lit(False)).alias("found")
         )
-        labels = known.groupBy("uuid").transformWithStateInPandas(LabelKeeper(self.ttl_ms), LABELS, outputMode="Update", timeMode="None")
+        labels = by_id_group(known).transformWithStateInPandas(LabelKeeper(self.ttl_ms), LABELS, outputMode="Update", timeMode="None")
         return start_keyed(labels, self.publish, checkpoint, available_now)
 
     def labels(self) -> DataFrame:

@@ -7,7 +7,8 @@ import random
 
 from roadpulse import schemas
 from roadpulse.operators.lookup import cache_windows
-from roadpulse.streaming.cache_windows import CacheWindowStream
+from roadpulse.streaming.cache_windows import ID_GROUPS, CacheWindowStream
+from roadpulse.streaming.lookups import CacheLookupStream
 from tests.conftest import normalized
 
 STORE = [(x, 0, 0, "{}") for x in ("hot", "a", "b ")]
@@ -34,3 +35,15 @@ def test_windows_follow_late_requests_and_restarts(spark, tmp_out):
     assert removed > 0
     job.publish(spark.read.parquet(job.out_path).where("batch_id = 3").drop("batch_id"), 3)  # a batch repeated after a stop
     assert normalized(job.current().collect()) == normalized(expected)
+
+
+def test_state_entries_do_not_grow_with_the_number_of_ids(spark, tmp_out):
+    store = spark.range(5 * ID_GROUPS).selectExpr("cast(id as string) as uuid", "0L as poll_id", "0 as pos", "'{}' as doc")
+    requests = store.selectExpr("cast(uuid as long) as request_id", "uuid", "cast(uuid as long) as ts_ms")
+    requests.write.parquet(os.path.join(tmp_out, "landing"))
+    stream = spark.readStream.schema(requests.schema).parquet(os.path.join(tmp_out, "landing"))
+    job = CacheLookupStream(spark, store, os.path.join(tmp_out, "state"))
+    query = job.start(stream, os.path.join(tmp_out, "checkpoint"))
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= ID_GROUPS
+    assert job.tally().first() == (0, 5 * ID_GROUPS, 0)
