@@ -6,7 +6,7 @@ import json
 import os
 from bisect import bisect_right
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -70,6 +70,21 @@ def test_feed_schema_by_day(spark, scale):
     assert got == {k: (n, first[k[1:]] == k[0]) for k, n in found.items()}
 
 
+def test_feed_schema_is_listed_in_one_job_at_any_depth(spark):
+    # Alerts made up for the test.
+    alert = {"a": {"b": {"c": {"d`: e": None}}}, "": [{"x": {}}, 1], "a.b": 1.5, "n<o>": {}, "OBJECT": "ARRAY<", "é\n": True}
+    at = datetime(2025, 3, 10, tzinfo=timezone.utc)
+    body = json.dumps({"alerts": [alert, {}, [alert], None, "OBJECT<a: STRING>"]})
+    polls = spark.createDataFrame([(1, at, 200, body), (1, at, 200, body), (2, at, 500, body)], "poll_id long, fetched_at timestamp, status_code int, body string")
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    result = live_map.feed_schema_by_day(polls)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) == before, "nothing is stored or read before the result is asked for"
+    assert {(r.path, r.json_type): (r.alerts, r.is_new) for r in result.collect()} == dict.fromkeys([
+        ("a", "object"), ("a.b", "object"), ("a.b.c", "object"), ("a.b.c.d`: e", "null"), ("", "array"), ("a.b", "number"),
+        ("n<o>", "object"), ("OBJECT", "string"), ("é\n", "boolean"),
+    ], (1, True))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stale_lookup_answers(spark, scale):
     tables, versions = table_dir(scale), defaultdict(list)
