@@ -41,6 +41,7 @@ from roadpulse import schemas
 from roadpulse.functions.jsonfields import is_json_object, json_envelope
 from roadpulse.operators.partitioning import hot_keys, salted_left_join
 from roadpulse.operators.ttl_split import split_window_openings
+from roadpulse.sources.workspace import stored
 
 OPENINGS_SCHEMA = T.StructType([
     T.StructField("ttl_ms", T.LongType(), False),
@@ -61,17 +62,24 @@ HOT_ID_REQUESTS = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _nodes(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("uuid", "ts_ms").agg(F.min("request_id").alias("rid"), F.count(F.lit(1)).alias("n"))
+
+
 def found_nodes(requests: DataFrame, store: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """(uuid, ts_ms, rid, n) for requests of ids the store holds: one row per
     id and millisecond, with the smallest request id and the request count.
 
-    Nodes of ids in ``hot`` are salted by time for the match against the
-    store, so no task receives all nodes of one id."""
-    nodes = requests.groupBy("uuid", "ts_ms").agg(
-        F.min("request_id").alias("rid"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return salted_left_join(nodes, store.select("uuid"), "uuid", hot, F.xxhash64("ts_ms"), how="left_semi")
+    Requests of ids in ``hot`` meet a broadcast list of those that the store
+    holds, so no task receives all nodes of one id. ``is_hot`` then marks their
+    nodes, so that later steps can read either kind without computing the other."""
+    held = store.select("uuid")
+    if hot is None:
+        return _nodes(requests).join(held, "uuid", "left_semi")
+    hot = F.broadcast(hot)
+    cold = _nodes(requests.join(hot, "uuid", "left_anti")).join(held, "uuid", "left_semi")
+    asked = _nodes(requests.join(F.broadcast(held.join(hot, "uuid", "left_semi")), "uuid", "left_semi"))
+    return cold.withColumn("is_hot", F.lit(False)).unionByName(asked.withColumn("is_hot", F.lit(True)))
 
 
 class _WindowScan:
@@ -162,10 +170,12 @@ def hot_ids(requests: DataFrame, min_requests: int = HOT_ID_REQUESTS) -> DataFra
 
 
 def hot_ids_or_none(requests: DataFrame, min_requests: int = HOT_ID_REQUESTS) -> DataFrame | None:
-    """:func:`hot_ids`, or None when there are none. One yes/no action decides,
-    so logs without hot ids get plans with no split or salted branches."""
+    """:func:`hot_ids`, or None when there are none, so that logs without hot ids
+    get plans with no split or salted branches. The ids are counted once, here;
+    the short list is held in the plan."""
     hot = hot_ids(requests, min_requests)
-    return None if hot.isEmpty() else hot
+    found = hot.collect()
+    return requests.sparkSession.createDataFrame(found, hot.schema) if found else None
 
 
 def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CACHE_TTL_SECONDS,),
@@ -176,13 +186,16 @@ def window_openings(nodes: DataFrame, ttls_seconds: Sequence[int] = (schemas.CAC
     (an expiry carried in from earlier data, used by the streaming job).
     Ids listed in ``hot`` (see :func:`hot_ids`) are split along their
     timeline (:mod:`roadpulse.operators.ttl_split`); the rest go through one
-    sorted scan per partition.
+    sorted scan per partition. The split reads its nodes several times for each
+    time-to-live, so they are stored once.
     """
     if hot is None or "init_expiry" in nodes.columns:
         return _scan_openings(nodes, ttls_seconds)
-    hot = F.broadcast(hot)
-    cold = _scan_openings(nodes.join(hot, "uuid", "left_anti"), ttls_seconds)
-    hot_nodes = nodes.join(hot, "uuid", "left_semi")
+    if "is_hot" not in nodes.columns:
+        marked = nodes.join(F.broadcast(hot.select("uuid", F.lit(True).alias("is_hot"))), "uuid", "left")
+        nodes = marked.withColumn("is_hot", F.coalesce("is_hot", F.lit(False)))
+    cold = _scan_openings(nodes.where(~F.col("is_hot")), ttls_seconds)
+    hot_nodes = stored(nodes.sparkSession, nodes.where("is_hot").drop("is_hot"), "hot-nodes")
     for s in ttls_seconds:
         cold = cold.unionByName(split_window_openings(hot_nodes, s))
     return cold

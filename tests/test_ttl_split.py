@@ -86,3 +86,21 @@ def test_lookup_jobs_equal_with_hot_paths_forced(spark, monkeypatch):
     monkeypatch.setattr(lookup, "hot_ids", lambda r, min_requests=2000: real_hot_ids(r, min_requests))
     for name, job in jobs.items():
         assert normalized(job().collect()) == plain[name], name
+
+
+def test_hot_requests_are_read_once_for_all_times_to_live(spark, monkeypatch, capsys):
+    tables = table_dir("sf0.01")
+    requests, store = _requests(spark, tables), _store(spark, tables)
+    jobs = [lookup.hit_rate_by_ttl, lookup.cache_windows, lookup.label_requests, lookup.hit_miss_tally, lookup.hit_miss_by_uuid, lookup.hit_miss_by_hour]
+    plain = [normalized(job(requests, store).collect()) for job in jobs]
+    real_hot_ids = lookup.hot_ids
+    monkeypatch.setattr(lookup, "hot_ids", lambda r, min_requests: real_hot_ids(r, 2000))
+    assert lookup.hot_ids_or_none(requests) is not None
+    assert [normalized(job(requests, store).collect()) for job in jobs] == plain
+
+    def reads(ttls):
+        capsys.readouterr()
+        lookup.hit_rate_by_ttl(requests, store, ttls).explain("extended")
+        return capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("Relation [request_id")
+
+    assert 0 < reads([60, 300, 900]) == reads([60])
