@@ -67,12 +67,14 @@ class CacheLookupStream:
         """Append a batch's labels and the totals so far. A batch that is repeated after a stop appends equal rows."""
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows.write.mode("append").parquet(self.labels_path)
-        hit, added = F.col("status") == "hit", F.col("is_new")
         written = self.spark.read.schema(f"{LABELS}, batch_id long").parquet(self.labels_path).where(F.col("batch_id") == batch_id)
-        change = written.dropDuplicates(["request_id"]).agg(
+        # Flags alone, as they are summed up by hash; whole labels would be sorted.
+        hit, added, found = F.col("hit"), F.col("added"), F.col("found")
+        once = written.groupBy("request_id").agg(F.max(F.col("status") == "hit").alias("hit"), F.max("is_new").alias("added"), F.max("found").alias("found"))
+        change = once.agg(
             (F.count_if(hit) - F.count_if(~hit & ~added)).alias("hits"),
             (F.count_if(~hit) - F.count_if(hit & ~added)).alias("misses"),
-            F.count_if(~F.col("found")).alias("not_found"),
+            F.count_if(~found).alias("not_found"),
         )
         earlier = self._totals(F.col("batch_id") < batch_id).select("hits", "misses", "not_found")
         sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("hits", "misses", "not_found")]
