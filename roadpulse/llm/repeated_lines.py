@@ -30,6 +30,8 @@ STEP = 4
 _LINES, _ROWS = 1 << 31, 1 << 32
 #: Stands for a missing document id: more than any id.
 _NO_ID = Decimal(1 << 63)
+#: Size of the filter for documents to read again: 4 MB for a collection of any size.
+_FILTER_BITS = 1 << 25
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -147,30 +149,46 @@ def one_word_apart(a: Column, b: Column) -> Column:
 
 
 def _shared(variants: DataFrame) -> DataFrame:
-    """The variants that more than one line has."""
-    return variants.groupBy("variant").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("variant")
+    """The rows whose variant another line has too; no line has a variant twice."""
+    return variants.withColumn("lines", F.count("*").over(Window.partitionBy("variant"))).where("lines > 1").drop("lines")
+
+
+def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``numbered`` rows of all ``wanted`` documents (``near_id``, ``near_number``) and of few others.
+
+    A join with ``wanted`` then moves little text. Each wanted document sets one bit of a filter of
+    fixed size, so with very many of them more others get through, but none is lost.
+    """
+    bit = lambda doc_id, number: F.pmod(F.xxhash64(doc_id, number), F.lit(_FILTER_BITS))
+    bits = wanted.select(bit("near_id", "near_number").alias("bit"))
+    bits = bits.select(F.bitmap_bucket_number("bit").alias("bucket"), F.bitmap_bit_position("bit").alias("at")).repartition("bucket")
+    bitmaps = bits.groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bitmap"))
+    own = bit("doc_id", "number")
+    at = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(own) == F.col("bucket"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def _repeats(rows: DataFrame) -> DataFrame:
     """The ``place`` of every line of ``numbered`` rows to remove, and of the line to ``keep`` for it."""
     spark = rows.sparkSession
-    read = split_lines(rows)
-    read = read.select("place", "key.*", _n_words(F.col("line")).alias("n_words"), quarter_variants(F.col("line")).alias("cuts"))
-    lines = stored(spark, read, "lines")
+    lines = split_lines(rows)
+    read = lines.select("place", "key.*", _n_words(F.col("line")).alias("n_words"), quarter_variants(F.col("line")).alias("cuts"))
     cuts = [F.first(F.get("cuts", F.lit(i))).alias(f"cut{i}") for i in range(8)]
-    grouped = lines.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("n_words").alias("n_words"), *cuts)
+    grouped = read.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("n_words").alias("n_words"), *cuts)
     distinct = stored(spark, grouped, "distinct-lines")
 
     variants = F.posexplode(F.array(*[f"cut{i}" for i in range(8)])).alias("cut", "variant")
-    quarters = distinct.select(F.col("a").alias("hash"), "first", "n_words", variants).where("variant is not null")
-    near = quarters.join(_shared(quarters), "variant", "left_semi")
+    near = _shared(distinct.select("first", "n_words", variants).where("variant is not null"))
     size = F.col("n_words") - F.col("n_words") % STEP - F.when(F.col("cut") < 4, 0).otherwise(STEP)
     left = F.floor(size * (F.col("cut") % 4) / 4)
     gap = F.struct(left.alias("start"), (F.floor(size * (F.col("cut") % 4 + 1) / 4) + F.col("n_words") - size).alias("end"))
     near = near.groupBy("first").agg(F.collect_set(gap).alias("gaps"))
     near = near.select(_doc_id(F.col("first")).alias("near_id"), _number(F.col("first")).alias("near_number"), _line_no(F.col("first")).alias("line_no"), "gaps")
     near = near.groupBy("near_id", "near_number").agg(F.collect_list(F.struct("line_no", "gaps")).alias("wanted"))
-    read = rows.select("doc_id", "number", F.split(F.col("row.text").cast("string"), "\n").alias("all"))
+    near = stored(spark, near, "near-places")
+    read = _likely_in(rows, near).select("doc_id", "number", F.split(F.col("row.text").cast("string"), "\n").alias("all"))
     found = read.join(near, F.col("doc_id").eqNullSafe(F.col("near_id")) & (F.col("number") == F.col("near_number")))
     found = found.select("doc_id", "number", "all", F.inline("wanted"))
     place = _place(F.col("doc_id"), F.col("number"), F.col("line_no")).alias("place")
@@ -179,8 +197,7 @@ def _repeats(rows: DataFrame) -> DataFrame:
     found = found.withColumn("hash", F.col("key.a"))
     texts = stored(spark, found, "near-lines")
 
-    variants = word_variants(texts)
-    near = variants.join(_shared(variants), "variant", "left_semi").join(texts.select("hash", "key", "place"), "hash")
+    near = _shared(word_variants(texts)).join(texts.select("hash", "key", "place"), "hash")
     near = stored(spark, near, "near-variants")
     earliest = near.groupBy("variant").agg(F.min("place").alias("earlier"))
     pairs = near.join(earliest, "variant").where("earlier < place").groupBy("place", "key").agg(F.min("earlier").alias("earlier"))
@@ -192,7 +209,7 @@ def _repeats(rows: DataFrame) -> DataFrame:
     changed = checked.groupBy("key.a", "key.b").agg(F.min("earlier").alias("earlier"))
     decided = distinct.select("a", "b", "first", "n").join(changed, ["a", "b"], "left").where("n > 1 or earlier < first")
     decided = decided.select("a", "b", F.least("first", F.coalesce("earlier", "first")).alias("keep"))
-    return lines.select("a", "b", "place").join(decided, ["a", "b"]).where("place != keep").select("place", "keep")
+    return lines.select("key.*", "place").join(decided, ["a", "b"]).where("place != keep").select("place", "keep")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import zstandard
@@ -100,6 +101,31 @@ def test_repeated_lines_of_rows_that_share_an_id_or_have_none(spark):
     assert "\n".join(x for d, x in kept if d == -7).split("\n").count("delta") == 1 and any("epsilon" in x for _, x in kept)
 
 
+def test_repeated_lines_move_little_text_between_tasks(spark, monkeypatch):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs())
+    files = lambda: {p: p.stat().st_size for folder in folders for p in Path(folder.getPath()).rglob("shuffle_*.data") if p.exists()}
+    before, seen, stored = files(), {}, repeated_lines.stored
+
+    def watched(*args):
+        # Spark may delete a step's shuffle files soon after it.
+        result = stored(*args)
+        seen.update(files())
+        return result
+
+    monkeypatch.setattr(repeated_lines, "stored", watched)
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.getrandbits(48):x}" for _ in range(300)) for _ in range(1000)]
+    docs = [*enumerate(texts), (1000, texts[7] + " more"), (None, texts[8].replace(" ", " other ", 1))]
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {(r.doc_id, r.keep_doc_id) for r in repeated_lines.find_repeats(table(spark, docs)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert found == {(1000, 7), (None, 8)}
+    assert 0 < sum(size for path, size in seen.items() if path not in before) < sum(map(len, texts)) / 4
+
+
 def components_by_hand(texts, percent):
     sets = {}
     for doc_id, text in texts:
