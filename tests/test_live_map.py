@@ -105,6 +105,26 @@ def test_stale_lookup_answers(spark, scale):
     assert got == expected
 
 
+def test_stale_answers_parse_responses_once_and_look_back_over_hours(spark):
+    # Alerts and requests made up for the test. A response without a time counts as the earliest.
+    def poll(poll_id, minute, *alerts):
+        return poll_id, EPOCH.replace(tzinfo=timezone.utc) + timedelta(minutes=minute), 200, json.dumps({"alerts": [{"uuid": u, "n": n} for u, n in alerts]})
+
+    second = poll(2, 50, ("a", 2), ("a", 3))
+    polls = spark.createDataFrame([poll(1, 10, ("a", 1), ("b", 1)), second, second, poll(3, 400, ("a", 1)), (4, None, 200, second[3])], schemas.POLLS_SCHEMA)
+    store = spark.createDataFrame([("a", 1, 0, '{"n": 1.0, "uuid": "a"}'), ("b", 1, 1, "not json"), ("c", 1, 2, "{}")], schemas.STORE_SCHEMA)
+    asked = [(1, "a", 9), (2, "a", 10), (3, "a", 59), (4, "a", 399), (5, "a", 400), (6, "a", 9000), (7, "b", 130), (8, "c", 10), (9, "A", 10), (9, None, 10), (3, "a", 59)]
+    requests = spark.createDataFrame([(i, uuid, minute * 60_000) for i, uuid, minute in asked], "request_id long, uuid string, ts_ms long")
+    result = live_map.stale_answers(requests, store, polls)
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") <= 1
+    rows = sorted((tuple(r) for r in result.collect()), key=lambda r: r[0])
+    assert rows == [
+        (1, "a", 4, 0, True), (2, "a", 1, 0, False), (3, "a", 2, 0, True), (3, "a", 2, 0, True), (4, "a", 2, 0, True),
+        (5, "a", 3, 0, False), (6, "a", 3, 0, False), (7, "b", 1, 1, True), (8, "c", None, None, None),
+    ]
+    assert live_map.stale_answers(requests, store, polls.limit(0)).where("map_poll_id is null").count() == 9
+
+
 def test_distinct_alerts_by_span(spark):
     tables, days = table_dir("sf0.01"), defaultdict(lambda: defaultdict(set))
     kinds = {r.uuid: r.comuna for r in live_map.live_alerts(spark.read.parquet(f"{tables}/feed_polls.parquet")).collect()}
