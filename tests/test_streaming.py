@@ -132,6 +132,21 @@ def test_ledger_replay_reuses_committed_batch(spark, tmp_out):
     assert ledger.committed().count() == 3
 
 
+def test_ledger_reads_its_log_once_after_a_batch(spark, tmp_out):
+    from roadpulse.streaming.ledger import BatchLedger
+    from pyspark.sql import types as T
+    ledger = BatchLedger(spark, os.path.join(tmp_out, "l"), T.StructType([T.StructField("x", T.LongType())]))
+    rows = spark.createDataFrame([(1,), (None,), (None,)], "x long")
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    for batch_id in range(2):
+        before = jobs()
+        stored = ledger.write(rows, batch_id)
+        # The look for an earlier commit, the rows, their count, the commit and the log.
+        assert jobs() - before <= 10
+        assert normalized(stored.collect()) == normalized([(1, batch_id), (None, batch_id), (None, batch_id)])
+    assert ledger.write(rows.limit(0), 2).count() == 0 and ledger.committed().count() == 6
+
+
 def test_ledger_compaction_keeps_every_committed_row(spark, tmp_out):
     from roadpulse.streaming.ledger import BatchLedger
     from pyspark.sql import types as T
